@@ -19,11 +19,12 @@ from formweave.plans.common import cells, routed_cells
 from formweave.sources import tables
 
 
-def import_redcap_forms(spark: SparkSession, root: str, with_payload: bool = True) -> DataFrame:
+def forms_table(spark: SparkSession, root: str, with_payload: bool = True) -> DataFrame:
     """Form-system exports as one row per subject, form and event.
 
-    Carries the payload map, its size, the completeness measures and the
-    subject's latest export time.
+    Carries the payload map (``form_data``), its size, the completeness
+    measures and the subject's latest export time.  This is the stored
+    ``forms`` table; ``formweave.sinks.replace_subjects`` refreshes it.
     """
     forms = form_ops.build_forms(routed_cells(spark, root), tables.dictionary(spark, root),
                                  with_payload=with_payload)
@@ -38,6 +39,15 @@ def import_redcap_forms(spark: SparkSession, root: str, with_payload: bool = Tru
                     "percent_complete", "source_mdate"))
 
 
+def import_redcap_forms(spark: SparkSession, root: str) -> DataFrame:
+    """The forms table without its payload column.
+
+    A payload entry is one distinct variable present, so ``n_variables``
+    equals the filled count and the map need not be built to report it.
+    """
+    return forms_table(spark, root, with_payload=False)
+
+
 def build_forms(spark: SparkSession, root: str) -> DataFrame:
     """Completeness of every present form row of the form system."""
     return (form_ops.build_forms(routed_cells(spark, root), tables.dictionary(spark, root),
