@@ -112,19 +112,6 @@ def render_named_csvs(df: DataFrame, name_col: str, order_cols: list[str],
     return heads.unionByName(body)
 
 
-def write_named_csvs(rendered: DataFrame, path: str) -> None:
-    """Write rendered files as text, one folder per file name.
-
-    Rows are range-partitioned by (file, line), so a large file is spread
-    over several ordered part files instead of one task, and every part
-    keeps line order.  The target folder is replaced.
-    """
-    (rendered.repartitionByRange("file_name", "line_no")
-     .sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "line")
-     .write.mode("overwrite").partitionBy("file_name").text(path))
-
-
 def shift_dates(cells: DataFrame, offsets: DataFrame, dictionary: DataFrame) -> DataFrame:
     """De-identify cells by shifting every dictionary date field.
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formweave import sinks
 from formweave.functions.columns import site_of, visit_of
 from formweave.operators import biospecimens as bio_ops
 from formweave.operators import cells as cell_ops
@@ -67,13 +68,19 @@ def dashboard_frame(spark: SparkSession, root: str) -> DataFrame:
     return framed.select("reftime", "day", "timeofday", "weekday", "subject_id", "form_name", "visit")
 
 
-def write_named_csvs(spark: SparkSession, root: str) -> DataFrame:
-    """Form timelines rendered as one dashboard CSV per file name."""
+def write_named_csvs(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Form timelines as one dashboard CSV per file name.
+
+    Returns the rendered files as (file_name, line_no, line) rows, line 0
+    being the header; with ``path`` the files are also written there,
+    replacing earlier output.
+    """
     timelines = export_ops.form_timelines(routed_cells(spark, root), _consent(spark, root))
     framed = export_ops.dashboard_frame(timelines, "file_name", "visit_ord")
-    return export_ops.render_named_csvs(
-        framed, "file_name", ["visit_ord"],
-        ["reftime", "day", "timeofday", "weekday", "subject_id", "form_name", "visit"])
+    columns = ["reftime", "day", "timeofday", "weekday", "subject_id", "form_name", "visit"]
+    if path is not None:
+        sinks.write_named_csvs(framed, path, "file_name", ["visit_ord"], columns)
+    return export_ops.render_named_csvs(framed, "file_name", ["visit_ord"], columns)
 
 
 def date_shifted_export(spark: SparkSession, root: str) -> DataFrame:

@@ -19,16 +19,15 @@ from formweave.plans.common import cells, routed_cells
 from formweave.sources import tables
 
 
-def forms_table(spark: SparkSession, root: str, with_payload: bool = True) -> DataFrame:
-    """Form-system exports as one row per subject, form and event.
+def forms_from_raw(raw: DataFrame, dictionary: DataFrame, with_payload: bool = True) -> DataFrame:
+    """Form rows built from raw form-system cells (the redcap_cells layout).
 
-    Carries the payload map (``form_data``), its size, the completeness
-    measures and the subject's latest export time.  This is the stored
-    ``forms`` table; ``formweave.sinks.replace_subjects`` refreshes it.
+    Carries the payload map (``form_data``, when asked for), its size, the
+    completeness measures and the subject's latest export time.
     """
-    forms = form_ops.build_forms(routed_cells(spark, root), tables.dictionary(spark, root),
-                                 with_payload=with_payload)
-    mdates = form_ops.subject_mdates(tables.redcap_cells(spark, root, ["subject_id", "source_mdate"]))
+    forms = form_ops.build_forms(cell_ops.route_cells(cell_ops.current_cells(raw), dictionary),
+                                 dictionary, with_payload=with_payload)
+    mdates = form_ops.subject_mdates(raw)
     cols = ["subject_id", "form_name", "event_name"]
     if with_payload:
         cols += ["form_data", F.size("form_data").cast("int").alias("n_variables")]
@@ -39,6 +38,17 @@ def forms_table(spark: SparkSession, root: str, with_payload: bool = True) -> Da
                     "percent_complete", "source_mdate"))
 
 
+def forms_table(spark: SparkSession, root: str, with_payload: bool = True) -> DataFrame:
+    """The stored ``forms`` table: one row per subject, form and event.
+
+    ``formweave.plans.refresh`` keeps it current by replacing the rows of
+    subjects whose exports changed.
+    """
+    raw = tables.redcap_cells(spark, root, ["subject_id", "redcap_event_name", "variable",
+                                            "raw_value", "source_mdate"])
+    return forms_from_raw(raw, tables.dictionary(spark, root), with_payload)
+
+
 def import_redcap_forms(spark: SparkSession, root: str) -> DataFrame:
     """The forms table without its payload column.
 
