@@ -1,19 +1,38 @@
-"""Building blocks shared by the job plans: the routed current cells."""
+"""Building blocks shared by the job plans: the routed current cells.
+
+Both are stages (see ``formweave.plans.stages``): built once per session
+and data folder, then read by every job that needs them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formweave.operators.cells import current_cells, route_cells
+from formweave.plans.stages import stage
 from formweave.sources import tables
 
+CELL_COLUMNS = ["subject_id", "event_name", "variable", "value", "source_mdate"]
+
+
+def routed_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Latest non-blank form-system cells with the form each variable belongs to.
+
+    Columns: subject_id, event_name, variable, value, source_mdate, form_name.
+    """
+    def build():
+        raw = tables.redcap_cells(spark, root, ["subject_id", "redcap_event_name", "variable",
+                                                "raw_value", "source_mdate"])
+        return route_cells(current_cells(raw), tables.dictionary(spark, root)).select(*CELL_COLUMNS, "form_name")
+    return stage(spark, root, "routed_cells", build)
+
 
 def cells(spark: SparkSession, root: str) -> DataFrame:
     """Latest non-blank form-system cells (subject_id, event_name, variable, value, source_mdate)."""
-    return current_cells(tables.redcap_cells(spark, root, ["subject_id", "redcap_event_name",
-                                                           "variable", "raw_value", "source_mdate"]))
+    return routed_cells(spark, root).select(*CELL_COLUMNS)
 
 
-def routed_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Current cells with the form each variable belongs to."""
-    return route_cells(cells(spark, root), tables.dictionary(spark, root))
+def subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct subject ids of the form-system exports."""
+    return stage(spark, root, "subjects",
+                 lambda: tables.redcap_cells(spark, root, ["subject_id"]).distinct())

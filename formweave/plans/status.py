@@ -19,13 +19,14 @@ from formweave.operators import status as status_ops
 from formweave.operators import subjects as subject_ops
 from formweave.operators import visits as visit_ops
 from formweave.operators.cells import current_cells, route_cells
-from formweave.plans.common import cells, routed_cells
+from formweave.plans.common import cells, routed_cells, subjects
+from formweave.plans.stages import stage
 from formweave.plans.imports import known_forms, register_subjects
 from formweave.sources import tables
 
 
 def _subjects(spark, root):
-    return tables.redcap_cells(spark, root, ["subject_id"]).distinct()
+    return subjects(spark, root)
 
 
 def expected_forms(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +61,7 @@ def nearest_visit(spark: SparkSession, root: str) -> DataFrame:
     targets = (routed.where(F.col("variable") == "chrconv_interview_date")
                .select("subject_id", "event_name", parse_ymd("value").alias("target_date"))
                .where(F.col("target_date").isNotNull()))
-    return (visit_ops.nearest_visit(targets, visit_ops.visit_anchor_dates(routed))
+    return (visit_ops.nearest_visit(targets, anchor_dates(spark, root))
             .select("subject_id", "event_name", "target_date", "nearest_visit"))
 
 
@@ -76,6 +77,10 @@ def form_completion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _form_status(spark, root):
+    return stage(spark, root, "form_status", lambda: _build_form_status(spark, root))
+
+
+def _build_form_status(spark, root):
     c = cells(spark, root)
     d = tables.dictionary(spark, root)
     routed = route_cells(c, d)
@@ -120,9 +125,15 @@ def valid_baseline_forms(spark: SparkSession, root: str) -> DataFrame:
             .select("subject_id", "completed_baseline_forms", "valid_baseline"))
 
 
+def anchor_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Each subject's dated visits (the anchors of nearest-visit lookups)."""
+    return stage(spark, root, "visit_anchor_dates",
+                 lambda: visit_ops.visit_anchor_dates(routed_cells(spark, root)))
+
+
 def conversion_status(spark: SparkSession, root: str) -> DataFrame:
-    routed = routed_cells(spark, root)
-    return status_ops.conversion_status(routed, visit_ops.visit_anchor_dates(routed), _subjects(spark, root))
+    return stage(spark, root, "conversion_status", lambda: status_ops.conversion_status(
+        routed_cells(spark, root), anchor_dates(spark, root), _subjects(spark, root)))
 
 
 def recruitment_status(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:
@@ -132,21 +143,28 @@ def recruitment_status(spark: SparkSession, root: str, raw: DataFrame | None = N
     earlier export date.
     """
     if raw is None:
-        raw = tables.redcap_cells(spark, root)
+        return stage(spark, root, "recruitment_status", lambda: _recruitment_status(
+            spark, root, cells(spark, root), routed_cells(spark, root), _subjects(spark, root),
+            _form_status(spark, root), anchor_dates(spark, root)))
     c = current_cells(raw)
     d = tables.dictionary(spark, root)
     routed = route_cells(c, d)
-    subjects = raw.select("subject_id").distinct()
     exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c), tables.schedule(spark, root))
     csv_subjects = tables.rpms_cells(spark, root, ["subjectkey"]).select(F.col("subjectkey").alias("subject_id"))
     status = visit_ops.form_status(visit_ops.form_completion(exp, c, d),
                                    visit_ops.form_missingness(exp, routed, d, _status_forms(spark, root),
                                                               csv_subjects))
+    return _recruitment_status(spark, root, c, routed, raw.select("subject_id").distinct(), status,
+                               visit_ops.visit_anchor_dates(routed))
+
+
+def _recruitment_status(spark: SparkSession, root: str, c: DataFrame, routed: DataFrame,
+                        subject_ids: DataFrame, status: DataFrame, anchors: DataFrame) -> DataFrame:
     consent = subject_ops.form_consent_dates(c)
     profiles = subject_ops.subject_profiles(c)
-    conversion = status_ops.conversion_status(routed, visit_ops.visit_anchor_dates(routed), subjects)
+    conversion = status_ops.conversion_status(routed, anchors, subject_ids)
     baseline = status_ops.valid_baseline(status)
-    return status_ops.recruitment_status(subjects, consent, profiles, conversion, baseline)
+    return status_ops.recruitment_status(subject_ids, consent, profiles, conversion, baseline)
 
 
 def recruitment_status_report(spark: SparkSession, root: str) -> DataFrame:
@@ -155,11 +173,15 @@ def recruitment_status_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def removal_events(spark: SparkSession, root: str) -> DataFrame:
+    return stage(spark, root, "removal_events", lambda: _removal_events(spark, root))
+
+
+def _removal_events(spark: SparkSession, root: str) -> DataFrame:
     routed = routed_cells(spark, root)
     client = import_ops.load_client_status(tables.client_status(spark, root))
     csv_subjects = tables.rpms_cells(spark, root, ["subjectkey"]).select(F.col("subjectkey").alias("subject_id"))
     return status_ops.removal_events(register_subjects(spark, root),
-                                     status_ops.form_removals(routed, visit_ops.visit_anchor_dates(routed)),
+                                     status_ops.form_removals(routed, anchor_dates(spark, root)),
                                      status_ops.client_status_removals(client), csv_subjects)
 
 
@@ -187,7 +209,7 @@ def status_count_changes(spark: SparkSession, root: str, days_back: int = 30) ->
     newest = raw.agg(F.max("source_mdate")).collect()[0][0]
     cutoff = (newest or dt.datetime(1970, 1, 1)) - dt.timedelta(days=days_back)
     before = recruitment_status(spark, root, raw.where(F.col("source_mdate") <= F.lit(cutoff)))
-    after = recruitment_status(spark, root, raw)
+    after = recruitment_status(spark, root)
     return status_ops.status_count_changes(
         before.select("subject_id", F.col("recruitment_status").alias("status")),
         after.select("subject_id", F.col("recruitment_status").alias("status")))
