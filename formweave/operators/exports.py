@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from formweave.functions.columns import (absolute_day, day_label, dimension, mirrored_day, parse_ymd,
                                          signed_day, site_of, visit_of, visit_ord, weekday_sat1)
@@ -180,19 +181,23 @@ def attach_status(visit_table: DataFrame, status_tables: list[DataFrame], visit:
 
 
 def wide_visit_table(cells: DataFrame, variables: list[str]) -> DataFrame:
-    """One row per subject, one column per variable (first event wins).
-
-    Variable names come from the caller (the visit's variables), so the
-    pivot needs no discovery pass.
+    """One row per subject, one string column per variable.
+
+    Each variable takes its first non-null value across the visit's events.
+    The table stays long until the last step: one value per (subject,
+    variable), then one JSON object per subject, parsed with an explicit
+    schema of the caller's variables.  That costs time linear in the width
+    of a row, where a string pivot would evaluate every row against every
+    column.  Variables missing from ``variables`` are dropped.
     """
-    return (cells.groupBy("subject_id").pivot("variable", variables)
-            .agg(F.min_by("value", "event_name")))
-
-
-def drop_empty_columns(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Drop columns that are null in every row (one counting pass)."""
-    counts = df.select(*[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]).collect()[0].asDict()
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c in keep or counts[c] > 0])
+    firsts = (cells.where(F.col("value").isNotNull())
+              .groupBy("subject_id", "variable")
+              .agg(F.min_by("value", "event_name").alias("value")))
+    rows = (firsts.groupBy("subject_id")
+            .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("variable", "value")))).alias("j")))
+    schema = StructType([StructField(v, StringType()) for v in variables])
+    parsed = rows.select("subject_id", F.from_json("j", schema).alias("w"))
+    return parsed.select("subject_id", *[F.col("w").getField(v).alias(v) for v in variables])
 
 
 def status_chart_table(tables: list[DataFrame], exempt: list[str], recruited_col: str = "recruitment_status_v2",

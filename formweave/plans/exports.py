@@ -114,15 +114,18 @@ def combined_visit_export(spark: SparkSession, root: str, network: str = "Pronet
     """One wide, formatted and cleaned row per subject of a network's visit.
 
     Adds fasting time and vial counts at the blood visits, the status columns
-    and the legacy columns; columns that are empty for every subject are
-    dropped.
+    and the legacy columns.  Variables that are empty for every subject get
+    no column: the variable list is taken from the long cells (a distinct
+    over names, bounded by the dictionary), so no pass over the wide table
+    is needed.
     """
     d = tables.dictionary(spark, root)
     roster = subject_roster(spark, root, network=network).select("subject_id")
     c = cells(spark, root)
     visit_cells = (c.where(visit_of("event_name") == visit).join(roster, "subject_id", "left_semi"))
     rendered = export_ops.format_and_clean(visit_cells, d)
-    variables = sorted(r[0] for r in rendered.select("variable").distinct().collect())
+    variables = sorted(r[0] for r in rendered.where(F.col("value").isNotNull())
+                       .select("variable").distinct().collect())
     wide = export_ops.wide_visit_table(rendered, variables)
     extras = []
     if visit in bio_ops.BLOOD_VISITS:
@@ -136,7 +139,7 @@ def combined_visit_export(spark: SparkSession, root: str, network: str = "Pronet
     if extras:
         out = (out.withColumn("blood_vials", F.coalesce("blood_vials", F.lit(0)))
                .withColumn("saliva_vials", F.coalesce("saliva_vials", F.lit(0))))
-    return export_ops.drop_empty_columns(out, keep=["subject_id", "subjectid", "visit_status_string"])
+    return out
 
 
 def status_chart_table(spark: SparkSession, root: str) -> DataFrame:
