@@ -121,13 +121,31 @@ def site_of(subject: Column | str) -> Column:
     return F.substring(col_(subject), 1, 2)
 
 
-def dimension(df: DataFrame) -> DataFrame:
-    """Mark a protocol table as a broadcast side.
-
-    Only used for tables whose size is fixed by the study protocol rather than
-    by the number of participants: the data dictionary, the site list, the
-    visit schedule, drug catalogs and factor tables.  Everything that grows
-    with participants is joined without hints, so adaptive execution decides
-    from measured sizes.
+# Largest estimated size of a side that ``dimension`` broadcasts.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a frame (no job runs), if available."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def dimension(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a protocol table as a broadcast side, when it is proven small.
+
+    Used for tables whose size is fixed by the study protocol rather than by
+    the number of participants: the data dictionary, the site list, the
+    visit schedule, drug catalogs and factor tables.  The hint is given only
+    when the optimizer's size estimate (file sizes of the scans, carried
+    through the plan as an upper bound) is within ``limit``; otherwise the
+    join is left to adaptive execution, which shuffles or broadcasts by the
+    measured size.  Everything that grows with participants is joined
+    without hints.
     """
-    return F.broadcast(df)
+    size = estimated_bytes(df)
+    if size is not None and size <= limit:
+        return F.broadcast(df)
+    return df

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formweave.functions.columns import parse_number, parse_ymd, parse_ymd_prefix, site_of, visit_of, visit_ord
+from formweave.functions.columns import (dimension, parse_number, parse_ymd, parse_ymd_prefix, site_of, visit_of,
+                                         visit_ord)
 from formweave.functions.study import VISITS
 from formweave.operators.visits import nearest_visit
 
@@ -259,7 +260,7 @@ def site_recruitment_funnel(recruitment: DataFrame, sites: DataFrame) -> DataFra
     site_net = sites.select(F.col("id").alias("site_id"), "network")
     counts = (recruitment.select(site_of("subject_id").alias("site_id"), "recruitment_status")
               .groupBy("site_id", "recruitment_status").agg(F.count(F.lit(1)).alias("n_subjects")))
-    return (counts.join(F.broadcast(site_net), "site_id", "left")
+    return (counts.join(dimension(site_net), "site_id", "left")
             .select("site_id", "network", "recruitment_status", "n_subjects"))
 
 
