@@ -130,7 +130,7 @@ def shift_dates(cells: DataFrame, offsets: DataFrame, dictionary: DataFrame) ->
     j = cells.join(off, "subject_id", "inner").join(date_fields, "variable", "left")
     v = F.col("value")
     day = F.when(v.rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_date(F.substring(v, 1, 10), "yyyy-MM-dd"))
-    rest = F.substring(v, 11, 1000)
+    rest = F.expr("substr(value, 11)")
     time_ok = (rest == "") | rest.rlike(r"^ \d{1,2}:\d{1,2}(:\d{1,2})?$")
     shifted = F.concat(F.date_format(F.date_add(day, F.col("days")), "yyyy-MM-dd"), rest)
     value = (F.when(F.col("is_date").isNull(), v)

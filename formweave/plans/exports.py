@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formweave import sinks
-from formweave.functions.columns import site_of, visit_of
+from formweave.functions.columns import site_of, trim_ws, visit_of
 from formweave.operators import biospecimens as bio_ops
 from formweave.operators import cells as cell_ops
 from formweave.operators import exports as export_ops
+from formweave.operators import forms as form_ops
 from formweave.operators import status as status_ops
 from formweave.operators import subjects as subject_ops
 from formweave.plans import status as status_plans
 from formweave.plans.common import cells, routed_cells
+from formweave.plans.stages import stage
 from formweave.plans.imports import subject_roster
 from formweave.sources import tables
 
@@ -109,6 +111,25 @@ def attach_status(spark: SparkSession, root: str, visit: str = "baseline") -> Da
     return export_ops.attach_status(subjects, status_columns(spark, root), visit)
 
 
+def export_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Current cells of both feeds: form-system cells plus the harmonised CSV cells.
+
+    CSV values are trimmed and blanks dropped, as for form-system cells; a
+    cell present more than once keeps its newest export (ties to the
+    greatest value).  Columns: subject_id, event_name, variable, value.
+    """
+    def build():
+        redcap = cells(spark, root).select("subject_id", "event_name", "variable", "value", "source_mdate")
+        rpms = (form_ops.harmonize_rpms(tables.rpms_cells(spark, root))
+                .select("subject_id", "event_name", "variable", trim_ws("value").alias("value"), "source_mdate")
+                .where(F.col("value") != ""))
+        both = (redcap.unionByName(rpms)
+                .groupBy("subject_id", "event_name", "variable")
+                .agg(F.max(F.struct("source_mdate", "value")).alias("w")))
+        return both.select("subject_id", "event_name", "variable", F.col("w.value").alias("value"))
+    return stage(spark, root, "export_cells", build)
+
+
 def combined_visit_export(spark: SparkSession, root: str, network: str = "Pronet",
                           visit: str = "baseline") -> DataFrame:
     """One wide, formatted and cleaned row per subject of a network's visit.
@@ -121,7 +142,7 @@ def combined_visit_export(spark: SparkSession, root: str, network: str = "Pronet
     """
     d = tables.dictionary(spark, root)
     roster = subject_roster(spark, root, network=network).select("subject_id")
-    c = cells(spark, root)
+    c = export_cells(spark, root)
     visit_cells = (c.where(visit_of("event_name") == visit).join(roster, "subject_id", "left_semi"))
     rendered = export_ops.format_and_clean(visit_cells, d)
     variables = sorted(r[0] for r in rendered.where(F.col("value").isNotNull())
