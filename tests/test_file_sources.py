@@ -71,3 +71,53 @@ def test_read_form_csvs_keeps_each_header(spark):
         ("WA0000001", flat, 0, "subjectkey", "WA0000001"), ("WA0000001", flat, 0, "visit", "2"),
         ("WA0000001", flat, 0, "comment", 'two\nlines, "quoted"'),
     ])
+
+
+def _xlsx(path, rows):
+    """A minimal workbook: shared strings for text, inline numbers, gaps for blanks."""
+    import zipfile
+    from xml.sax.saxutils import escape
+    strings = []
+    sheet_rows = []
+    for r, row in enumerate(rows, start=1):
+        cells = []
+        for c, value in enumerate(row):
+            ref = f"{chr(ord('A') + c)}{r}"
+            if value is None:
+                continue
+            if isinstance(value, (int, float)):
+                cells.append(f'<c r="{ref}"><v>{value}</v></c>')
+            else:
+                strings.append(value)
+                cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+        sheet_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets><sheet name="QC" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="worksheet"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml",
+                   f'<sst {ns}>' + "".join(f"<si><t>{escape(s)}</t></si>" for s in strings) + "</sst>")
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>{"".join(sheet_rows)}</sheetData></worksheet>')
+
+
+def test_read_tracker_workbooks(spark):
+    from formweave.sources.workbooks import read_tracker_workbooks
+    folder = tempfile.mkdtemp(prefix="formweave-xlsx-")
+    _xlsx(os.path.join(folder, "site_a.xlsx"), [
+        ["Subject", "bprs_baseline", "psychs_screening", "notes_month_1"],
+        ["XX0000001", None, "Not in CSV", "checked <ok> & done"],
+        ["XX0000002", "NA", 3, None],
+        [None, "orphan row"],
+    ])
+    got = sorted(tuple(r) for r in read_tracker_workbooks(spark, folder).collect())
+    assert got == sorted([
+        ("site_a.xlsx", "XX0000001", "bprs_baseline", None),
+        ("site_a.xlsx", "XX0000001", "psychs_screening", "Not in CSV"),
+        ("site_a.xlsx", "XX0000001", "notes_month_1", "checked <ok> & done"),
+        ("site_a.xlsx", "XX0000002", "bprs_baseline", "NA"),
+        ("site_a.xlsx", "XX0000002", "psychs_screening", "3"),
+        ("site_a.xlsx", "XX0000002", "notes_month_1", None),
+    ])
