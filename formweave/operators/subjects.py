@@ -104,8 +104,8 @@ def expected_forms(cohorts: DataFrame, schedule: DataFrame) -> DataFrame:
     """
     plan = dimension(schedule.select(F.lower("cohort").alias("cohort"), "visit",
                                      F.posexplode("forms").alias("pos", "form_name"))
-                     .select("cohort", "visit", "form_name", (F.col("pos") + 1).cast("int").alias("form_ord"))
-                     .dropDuplicates(["cohort", "visit", "form_name"]))
+                     .groupBy("cohort", "visit", "form_name")
+                     .agg((F.min("pos") + 1).cast("int").alias("form_ord")))
     return (cohorts.join(plan, "cohort", "inner")
             .select("subject_id", "visit", "form_name", "form_ord"))
 
