@@ -63,11 +63,12 @@ def first_by_visit(cond, value):
     return F.min_by(F.when(cond, value), F.when(cond, order))
 
 
-def subject_cohorts(cells: DataFrame) -> DataFrame:
+def subject_cohorts(cells: DataFrame, subjects: DataFrame | None = None) -> DataFrame:
     """Cohort from 'chrcrit_part' (1 CHR, 2 HC), else from the event arms.
 
     When both codes occur the first event in schedule order decides; without
     a code, any arm-1 event gives CHR, else any arm-2 event HC, else unknown.
+    With ``subjects``, every listed subject gets a row.
     """
     part = (F.col("variable") == "chrcrit_part") & F.col("value").isin("1", "2")
     agg = cells.groupBy("subject_id").agg(
@@ -77,14 +78,22 @@ def subject_cohorts(cells: DataFrame) -> DataFrame:
     cohort = (F.when(F.col("part") == "1", F.lit("CHR")).when(F.col("part") == "2", F.lit("HC"))
               .when(F.col("arm1") == 1, F.lit("CHR")).when(F.col("arm2") == 1, F.lit("HC"))
               .otherwise(F.lit("unknown")))
-    return agg.select("subject_id", cohort.alias("cohort"))
+    return _every_subject(agg, subjects).select("subject_id", cohort.alias("cohort"))
 
 
-def schedule_cohorts(cells: DataFrame) -> DataFrame:
+def _every_subject(df: DataFrame, subjects: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` for every id of ``subjects`` (left join), or ``df`` as is."""
+    if subjects is None:
+        return df
+    return subjects.select("subject_id").distinct().join(df, "subject_id", "left")
+
+
+def schedule_cohorts(cells: DataFrame, subjects: DataFrame | None = None) -> DataFrame:
     """Schedule cohort ('chr' or 'hc') of every subject.
 
     'chrcrit_part' 1 or 2 decides (first event in schedule order); else the
-    arm of the subject's first event name; else 'chr'.
+    arm of the subject's first event name; else 'chr'.  With ``subjects``,
+    every listed subject gets a row (those without cells get 'chr').
     """
     part = (F.col("variable") == "chrcrit_part") & F.col("value").isin("1", "2")
     agg = cells.groupBy("subject_id").agg(
@@ -93,7 +102,7 @@ def schedule_cohorts(cells: DataFrame) -> DataFrame:
     cohort = (F.when(F.col("part") == "1", F.lit("chr")).when(F.col("part") == "2", F.lit("hc"))
               .when(arm_of("first_event") == 2, F.lit("hc"))
               .otherwise(F.lit("chr")))
-    return agg.select("subject_id", cohort.alias("cohort"))
+    return _every_subject(agg, subjects).select("subject_id", cohort.alias("cohort"))
 
 
 def expected_forms(cohorts: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -150,12 +159,13 @@ def consent_dates(cells: DataFrame, rpms_raw: DataFrame, client_status: DataFram
 AGE_VARIABLES = ["chrdemo_age_mos_chr", "chrdemo_age_mos_hc", "chrdemo_age_mos2"]
 
 
-def subject_profiles(cells: DataFrame) -> DataFrame:
+def subject_profiles(cells: DataFrame, subjects: DataFrame | None = None) -> DataFrame:
     """Consent date, sex, age in years, cohort and inclusion per subject.
 
     A variable found at several events uses the first event in schedule
     order.  Age is the first present of three month counts that parses as a
-    number, divided by 12 and truncated.
+    number, divided by 12 and truncated.  With ``subjects``, every listed
+    subject gets a row.
     """
     v, var = F.col("value"), F.col("variable")
     aggs = [first_by_visit((var == "chric_consent_date") & parse_ymd(v).isNotNull(),
@@ -169,7 +179,7 @@ def subject_profiles(cells: DataFrame) -> DataFrame:
     gender = (F.when(F.col("sex") == "1", F.lit("Male")).when(F.col("sex") == "2", F.lit("Female"))
               .when(F.col("sex").isNotNull(), F.lit("Other")))
     included = F.when(F.col("inc") == "1", F.lit(True)).when(F.col("inc") == "0", F.lit(False))
-    return (prof.join(subject_cohorts(cells), "subject_id", "left")
+    return (_every_subject(prof, subjects).join(subject_cohorts(cells, subjects), "subject_id", "left")
             .select("subject_id", "consent_date", gender.alias("gender"),
                     (age / 12).try_cast("int").alias("age"), "cohort",
                     included.alias("included")))

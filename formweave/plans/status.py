@@ -30,7 +30,7 @@ def _subjects(spark, root):
 
 
 def expected_forms(spark: SparkSession, root: str) -> DataFrame:
-    return subject_ops.expected_forms(subject_ops.schedule_cohorts(cells(spark, root)),
+    return subject_ops.expected_forms(subject_ops.schedule_cohorts(cells(spark, root), _subjects(spark, root)),
                                       tables.schedule(spark, root))
 
 
@@ -40,11 +40,11 @@ def consent_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subject_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return subject_ops.subject_cohorts(cells(spark, root))
+    return subject_ops.subject_cohorts(cells(spark, root), _subjects(spark, root))
 
 
 def subject_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return subject_ops.subject_profiles(cells(spark, root))
+    return subject_ops.subject_profiles(cells(spark, root), _subjects(spark, root))
 
 
 def visit_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def _status_forms(spark, root):
 
 def form_completion(spark: SparkSession, root: str) -> DataFrame:
     c = cells(spark, root)
-    exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c), tables.schedule(spark, root))
+    exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c, _subjects(spark, root)), tables.schedule(spark, root))
     return (visit_ops.form_completion(exp, c, tables.dictionary(spark, root))
             .select("subject_id", "visit", "form_name", "complete", "has_flag_row"))
 
@@ -84,7 +84,7 @@ def _build_form_status(spark, root):
     c = cells(spark, root)
     d = tables.dictionary(spark, root)
     routed = route_cells(c, d)
-    exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c), tables.schedule(spark, root))
+    exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c, _subjects(spark, root)), tables.schedule(spark, root))
     csv_subjects = tables.rpms_cells(spark, root, ["subjectkey"]).select(F.col("subjectkey").alias("subject_id"))
     completion = visit_ops.form_completion(exp, c, d)
     missing = visit_ops.form_missingness(exp, routed, d, _status_forms(spark, root), csv_subjects)
@@ -94,7 +94,7 @@ def _build_form_status(spark, root):
 def form_missingness(spark: SparkSession, root: str) -> DataFrame:
     c = cells(spark, root)
     d = tables.dictionary(spark, root)
-    exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c), tables.schedule(spark, root))
+    exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c, _subjects(spark, root)), tables.schedule(spark, root))
     csv_subjects = tables.rpms_cells(spark, root, ["subjectkey"]).select(F.col("subjectkey").alias("subject_id"))
     return (visit_ops.form_missingness(exp, route_cells(c, d), d, _status_forms(spark, root), csv_subjects)
             .select("subject_id", "visit", "form_name", "missing"))
@@ -149,7 +149,8 @@ def recruitment_status(spark: SparkSession, root: str, raw: DataFrame | None = N
     c = current_cells(raw)
     d = tables.dictionary(spark, root)
     routed = route_cells(c, d)
-    exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c), tables.schedule(spark, root))
+    exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c, raw.select("subject_id").distinct()),
+                                     tables.schedule(spark, root))
     csv_subjects = tables.rpms_cells(spark, root, ["subjectkey"]).select(F.col("subjectkey").alias("subject_id"))
     status = visit_ops.form_status(visit_ops.form_completion(exp, c, d),
                                    visit_ops.form_missingness(exp, routed, d, _status_forms(spark, root),
