@@ -42,8 +42,9 @@ def visit_ord(visit: Column | str, visits: list[str] = VISITS) -> Column:
 
 
 def visit_at(ordinal: Column | str, visits: list[str] = VISITS) -> Column:
-    """Visit name at a 1-based schedule position."""
-    return F.element_at(F.array(*[F.lit(v) for v in visits]), col_(ordinal).cast("int"))
+    """Visit name at a 1-based schedule position; null for a null or unknown position."""
+    o = col_(ordinal).cast("int")
+    return F.when(o.between(1, len(visits)), F.element_at(F.array(*[F.lit(v) for v in visits]), o))
 
 
 def parse_ymd(c: Column | str) -> Column:
