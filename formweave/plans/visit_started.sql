@@ -10,13 +10,6 @@ WITH
 -- include: schedule_cohorts
 ,
 -- include: form_status
-,
-started AS (
-    SELECT s.subject_id, arg_max(s.visit, o.o) AS started_visit
-    FROM status s JOIN visit_order o USING (visit)
-    WHERE complete AND NOT coalesce(missing, false)
-      AND NOT contains(s.form_name, 'digital_biomarkers') AND NOT contains(s.form_name, 'sociodemographics')
-    GROUP BY s.subject_id
-)
+
 SELECT s.subject_id, coalesce(t.started_visit, 'screening') AS started_visit
 FROM (SELECT DISTINCT subject_id FROM redcap_cells) s LEFT JOIN started t USING (subject_id)
