@@ -31,5 +31,6 @@ def reference_sql(name: str) -> str | None:
 
 def reference_sql_names() -> list[str]:
     """Jobs that have a reference statement (shared parts excluded)."""
-    shared = {"current_cells", "rpms_rows", "schedule_cohorts", "form_status", "timelines", "funnel", "cognitive_summary_rows"}
+    shared = {"current_cells", "rpms_rows", "schedule_cohorts", "form_status", "timelines", "funnel",
+              "cognitive_summary_rows"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in shared)
