@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formweave.session import checkpoint_dir
 
 _BUILT: dict[tuple[str, str, str], DataFrame] = {}
+_WRITTEN: dict[str, list[str]] = {}
 
 
 def stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -42,12 +43,19 @@ def _materialise(spark: SparkSession, df: DataFrame, app: str, root: str, name:
         tag = hashlib.sha1(root.encode()).hexdigest()[:12]
         path = f"{base.rstrip('/')}/formweave-stages/{app}/{tag}/{name}"
         df.write.mode("overwrite").parquet(path)
+        _WRITTEN.setdefault(app, []).append(path)
         return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def release(spark: SparkSession) -> None:
-    """Forget (and unpersist) every stage of this session."""
+    """Forget every stage of this session: unpersist it, and delete the
+    stage folders this session wrote (and only those)."""
     app = spark.sparkContext.applicationId
     for key in [k for k in _BUILT if k[0] == app]:
         _BUILT.pop(key).unpersist()
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in _WRITTEN.pop(app, []):
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
