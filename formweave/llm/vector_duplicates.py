@@ -3,7 +3,7 @@
 The distinct vectors are dealt out to shards of bounded size.  Each shard
 gets a hierarchical graph: every node is linked to close nodes in different
 directions, and upper levels hold ever fewer nodes with longer links.  Every
-block of vectors is searched in every shard.  A search descends to the
+vector is searched in every shard.  A search descends to the
 nearest region with a beam of candidates, then follows the links among all
 nodes that are similar enough.  A part of each block is also compared with
 the whole shard; while links are missing there, the block is searched again
@@ -26,10 +26,10 @@ from formweave.llm.storage import Tables
 
 SHARD_VECTORS = 8192
 LINKS = 12
-BEAM = 24
+BEAM = 48
 EXPANDED = 4
-AUDITED = 64
-RECALL = 0.99
+AUDITED = 128
+RECALL = 1.0
 BLOCK = 1024
 _PAIRS = 1 << 16
 
@@ -240,38 +240,61 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, id_column: s
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                yield _search_shard(row, cosine)
+                yield _meet(row, cosine)
 
-    blocks = index.select("width", F.col("shard").alias("other"), F.col("nodes").alias("asked"), F.col("vectors").alias("queries"))
-    meetings = index.withColumn("other", F.explode(F.sequence(F.lit(0), shards - 1))).join(blocks, ["width", "other"])
+    columns = ["nodes", "sizes", "vectors", "levels", "links"]
+    others = index.select("width", F.col("shard").alias("other"), *[F.col(c).alias(f"other_{c}") for c in columns])
+    meetings = index.withColumn("other", F.explode(F.sequence(F.col("shard"), shards - 1))).join(others, ["width", "other"])
     found = tables.keep(meetings.repartition(sum(n * n for n in counts.values()), "shard", "other").mapInPandas(
         search, "a long, b long, n long"))
     return _answer(rows, id_column, found.where("n > 0").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n")),
                    connected_components(spark, found.where("b is not null").select("a", "b")))
 
 
-def _search_shard(row, cosine: float) -> pd.DataFrame:
-    """Links from a block of vectors into a shard: how many rows each vector meets, and what is connected."""
-    vectors, queries = _array(row.vectors, "f4", row.width), _array(row.queries, "f4", row.width)
-    nodes, asked, sizes = _array(row.nodes, "i8"), _array(row.asked, "i8"), _array(row.sizes, "i8")
-    exact, wanted = _unit(vectors), _unit(queries)
-    graph = SmallWorld(exact.astype(np.float32), [
-        (_array(n, "i4"), _array(near, "i4", 2 * LINKS)) for n, near in zip(row.levels, row.links)])
-    labels, counts = np.arange(len(nodes) + len(asked)), np.zeros(len(asked), np.int64)
-    for start in range(0, len(asked), BLOCK):
-        query, node = graph.links(wanted[start:start + BLOCK].astype(np.float32), cosine - 1e-5)
-        query = query + start
-        sure = np.concatenate([np.einsum("pd,pd->p", wanted[query[i:i + _PAIRS]], exact[node[i:i + _PAIRS]]) >= cosine
-                               for i in range(0, len(query), _PAIRS)] or [np.zeros(0, bool)])
-        query, node = query[sure], node[sure]
-        other = asked[query] != nodes[node]
-        counts += np.bincount(query[other], weights=sizes[node[other]], minlength=len(asked)).astype(np.int64)
-        labels = _join_labels(labels, len(nodes) + query, node)
-    names = np.concatenate([nodes, asked])
-    linked = np.flatnonzero(names != names[labels])
-    met = np.flatnonzero(counts)
-    links = pd.DataFrame({"a": names[linked], "b": pd.array(names[labels[linked]], "Int64"), "n": 0})
-    return pd.concat([links, pd.DataFrame({"a": asked[met], "b": pd.array([pd.NA] * len(met), "Int64"), "n": counts[met]})])
+def _shard(row, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray, SmallWorld]:
+    """A stored shard: nodes, how many rows each stands for, unit vectors and graph."""
+    part = lambda name: getattr(row, prefix + name)
+    exact = _unit(_array(part("vectors"), "f4", row.width))
+    levels = [(_array(n, "i4"), _array(near, "i4", 2 * LINKS)) for n, near in zip(part("levels"), part("links"))]
+    return _array(part("nodes"), "i8"), _array(part("sizes"), "i8"), exact, SmallWorld(exact.astype(np.float32), levels)
+
+
+def _meet(row, cosine: float) -> pd.DataFrame:
+    """Links between two shards (or within one), searched from both sides.
+
+    Gives how many rows each vector meets, and links that connect the same
+    vectors as all links do.
+    """
+    nodes, sizes, exact, graph = _shard(row)
+    others, other_sizes, other_exact, other_graph = _shard(row, "other_")
+    linked = np.zeros((len(nodes), len(others)), bool)
+    for start in range(0, len(nodes), BLOCK):
+        query, node = other_graph.links(graph.vectors[start:start + BLOCK], cosine - 1e-5)
+        linked[start + query, node] = True
+    same = row.shard == row.other
+    if same:
+        linked |= linked.T
+        np.fill_diagonal(linked, False)
+    else:
+        for start in range(0, len(others), BLOCK):
+            query, node = graph.links(other_graph.vectors[start:start + BLOCK], cosine - 1e-5)
+            linked[node, start + query] = True
+    labels = np.arange(len(nodes) + len(others))
+    counts, other_counts = np.zeros(len(nodes), np.int64), np.zeros(len(others), np.int64)
+    for start in range(0, len(nodes), 64):
+        left, right = np.nonzero(linked[start:start + 64])
+        left += start
+        sure = np.einsum("pd,pd->p", exact[left], other_exact[right]) >= cosine
+        left, right = left[sure], right[sure]
+        counts += np.bincount(left, other_sizes[right], len(nodes)).astype(np.int64)
+        other_counts += np.bincount(right, sizes[left], len(others)).astype(np.int64)
+        labels = _join_labels(labels, left, len(nodes) + right)
+    names = np.concatenate([nodes, others])
+    moved = np.flatnonzero(names != names[labels])
+    links = pd.DataFrame({"a": names[moved], "b": pd.array(names[labels[moved]], "Int64"), "n": 0})
+    met = [(nodes, counts)] if same else [(nodes, counts), (others, other_counts)]
+    return pd.concat([links, *(pd.DataFrame({"a": n[c > 0], "b": pd.array([pd.NA] * int((c > 0).sum()), "Int64"), "n": c[c > 0]})
+                               for n, c in met)])
 
 
 def _answer(rows: DataFrame, id_column: str, counts: DataFrame | None, components: DataFrame | None) -> DataFrame:
