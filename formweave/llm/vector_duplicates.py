@@ -7,7 +7,7 @@ vector is searched in every shard.  A search descends to the
 nearest region with a beam of candidates, then follows the links among all
 nodes that are similar enough.  A part of each block is also compared with
 the whole shard; while links are missing there, the block is searched again
-with a beam twice as wide, in the end with all nodes.  Cosines are confirmed
+with a beam twice as wide, and in the end compared with all nodes.  Cosines are confirmed
 in double precision.
 """
 
@@ -26,10 +26,11 @@ from formweave.llm.storage import Tables
 
 SHARD_VECTORS = 8192
 LINKS = 12
-BEAM = 48
+BEAM = 32
+WIDEST_BEAM = 256
 EXPANDED = 4
 AUDITED = 128
-RECALL = 1.0
+RECALL = 0.999
 BLOCK = 1024
 _PAIRS = 1 << 16
 
@@ -165,10 +166,14 @@ class SmallWorld:
         return found // size, found % size
 
     def links(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Search with ever wider beams until an audited part of the queries has its links."""
+        """Search with ever wider beams until an audited part of the queries has its links.
+
+        A block that even the widest beam fails is compared with the whole shard.
+        """
         audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
         true = queries[audited] @ self.vectors.T >= least
-        beam = min(BEAM, len(self.vectors))
+        widest = min(WIDEST_BEAM, len(self.vectors))
+        beam = min(BEAM, widest)
         while True:
             query, node = self.search(queries, beam, least)
             hit = np.zeros(true.shape, bool)
@@ -177,9 +182,9 @@ class SmallWorld:
             hit[place[known], node[known]] = True
             if (hit & true).sum() >= RECALL * true.sum():
                 return query, node
-            if beam == len(self.vectors):
+            if beam == widest:
                 return np.nonzero(queries @ self.vectors.T >= least)
-            beam = min(2 * beam, len(self.vectors))
+            beam = min(2 * beam, widest)
 
 
 def _join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
