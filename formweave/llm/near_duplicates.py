@@ -5,7 +5,8 @@ hashes.  The forest holds 32 orders of the signatures, each starting at
 another hash.  Documents that share a prefix stand side by side in an
 order, so a run of documents with a common prefix of at least four hashes
 is a region, and its members are candidates.  Crowded regions whose members
-are not linked yet are split by longer prefixes.  Every candidate is
+are not linked yet are split by longer prefixes, and looked at again after
+the next links are known.  Every candidate is
 confirmed on the full shingle sets, and links are closed into components.
 
 Two sets with similarity s share a region of one order with probability
@@ -31,7 +32,7 @@ SIGNATURE = 128
 ORDERS = 32
 PREFIX = 4
 # A region is compared pair by pair while it has at most this many open pairs per member.
-OPEN_PAIRS = 32
+OPEN_PAIRS = 16
 # Of the signature's 128 low bits, sets with similarity 0.75 differ in 16 on average; 37 is 5.6 standard deviations up.
 SKETCH_BITS = 37
 
@@ -137,12 +138,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     sketches = filled.select("key", "n", "sketch_a", "sketch_b").distinct()
     pairs = _similar(ends.select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other"),
                      sketches, percent)
+    pairs = tables.keep(pairs)
     links = tables.keep(_confirmed(tables, texts, filled, pairs, percent))
 
-    # Then members of one region that are still in different components meet each other.
-    rest = _open_pairs(spark, tables, crowded, filled, connected_components(spark, links))
-    more = tables.keep(_confirmed(tables, texts, filled, _similar(rest, sketches, percent), percent))
-    found = connected_components(spark, links.union(more))
+    # Then members of one region that are still in different components meet each other.  Where regions had to be
+    # split for this, another round follows: what was linked meanwhile leaves fewer open pairs there.
+    tested, split, fresh = pairs, True, True
+    found = connected_components(spark, links)
+    while split and fresh:
+        rest, split = _open_pairs(tables, crowded, filled, sketches, found, percent)
+        pairs = tables.keep(_similar(rest, sketches, percent, tested))
+        more = tables.keep(_confirmed(tables, texts, filled, pairs, percent))
+        fresh = not more.isEmpty()
+        if fresh:
+            links, tested = links.union(more), tested.union(pairs)
+            found = connected_components(spark, links)
 
     rows = profiles.select("id", "key", "n")
     named = rows.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn(
@@ -154,20 +164,28 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
         "kept", F.col(id_column).eqNullSafe(F.col("component_id")))
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs (key, other) as distinct (a, b), without those whose set sizes or sketches rule a link out."""
+def _similar(pairs: DataFrame, sketches: DataFrame, percent: int, tested: DataFrame | None = None) -> DataFrame:
+    """The pairs (key, other) as distinct (a, b), without those whose set sizes or sketches rule a link out.
+
+    Pairs that were ``tested`` before are left out too.
+    """
     ordered = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
-    left = sketches.toDF("a", "n_a", "a1", "a2")
-    right = sketches.toDF("b", "n_b", "b1", "b2")
-    apart = F.bit_count(F.col("a1").bitwiseXOR(F.col("b1"))) + F.bit_count(F.col("a2").bitwiseXOR(F.col("b2")))
-    return (ordered.join(left, "a").join(right, "b")
-            .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-            .where(apart <= SKETCH_BITS).select("a", "b"))
+    if tested is not None:
+        ordered = ordered.join(tested, ["a", "b"], "left_anti")
+    left = sketches.select(F.col("key").alias("a"), F.struct("n", "sketch_a", "sketch_b").alias("l"))
+    right = sketches.select(F.col("key").alias("b"), F.struct("n", "sketch_a", "sketch_b").alias("r"))
+    return ordered.join(left, "a").join(right, "b").where(_may_link("l", "r", percent)).select("a", "b")
+
+
+def _may_link(left: str, right: str, percent: int) -> Column:
+    """Whether set sizes and sketches leave a link possible."""
+    part = lambda name: (F.col(f"{left}.{name}"), F.col(f"{right}.{name}"))
+    apart = sum(F.bit_count(x.bitwiseXOR(y)) for x, y in (part("sketch_a"), part("sketch_b")))
+    return (F.least(*part("n")) * 100 >= F.greatest(*part("n")) * percent) & (apart <= SKETCH_BITS)
 
 
 def _confirmed(tables: Tables, texts: DataFrame, profiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    pairs = tables.keep(pairs)
     if pairs.isEmpty():
         return pairs
     needed = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
@@ -180,12 +198,16 @@ def _confirmed(tables: Tables, texts: DataFrame, profiles: DataFrame, pairs: Dat
         "a", "b").distinct()
 
 
-def _open_pairs(spark: SparkSession, tables: Tables, crowded: DataFrame, profiles: DataFrame,
-                components: DataFrame) -> DataFrame:
-    """Pairs of documents in one region and different components, from as short a prefix as the region allows."""
+def _open_pairs(tables: Tables, crowded: DataFrame, profiles: DataFrame, sketches: DataFrame, components: DataFrame,
+                percent: int) -> tuple[DataFrame, bool]:
+    """Pairs of documents in one region and different components, from as short a prefix as the region allows.
+
+    Also tells whether a region had to be split by longer prefixes.
+    """
     labels = components.select(F.col("node").alias("key"), "component")
     rows = crowded.select("region", "ord", "key").join(labels, "key", "left").select(
         "region", "ord", "key", F.coalesce("component", "key").alias("component"))
+    rows = rows.join(sketches, "key")
     signatures = profiles.select("key", "signature")
     pairs, depth = None, PREFIX
     while True:
@@ -197,15 +219,15 @@ def _open_pairs(spark: SparkSession, tables: Tables, crowded: DataFrame, profile
         ready = rows.where("not dense") if depth < SIGNATURE else rows
         left, right = ready.alias("l"), ready.alias("r")
         met = left.join(right, (F.col("l.region") == F.col("r.region")) & (F.col("l.key") < F.col("r.key"))
-                        & (F.col("l.component") != F.col("r.component"))).select(
+                        & (F.col("l.component") != F.col("r.component")) & _may_link("l", "r", percent)).select(
             F.col("l.key").alias("key"), F.col("r.key").alias("other"))
         pairs = met if pairs is None else pairs.union(met)
         dense = rows.where("dense")
         if depth >= SIGNATURE or dense.isEmpty():
-            return pairs
+            return pairs, depth > PREFIX
         depth *= 2
         rows = dense.join(signatures, "key").select(
-            _prefix_key(F.col("ord"), depth).alias("region"), "ord", "key", "component").distinct()
+            _prefix_key(F.col("ord"), depth).alias("region"), "ord", "key", "component", "n", "sketch_a", "sketch_b").distinct()
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
