@@ -140,6 +140,12 @@ def align(item: np.ndarray, text: np.ndarray, offset: int, budget: int) -> tuple
     if begin >= end:
         return None
     padded[begin - low:end - low] = text[begin:end]
+    same = text[begin:end].tobytes().find(item.tobytes())
+    if same >= 0:
+        return begin + same, begin + same + len(item), 0
+    # Chance repeats can fill a band; the lemma also holds for the places of the item that occur at all.
+    if np.isin(_grams(item), _grams(text[begin:end])).sum() < len(item) - GRAM + 1 - GRAM * budget:
+        return None
     steps = np.arange(width, dtype=np.int64) * edit
     cells = np.arange(width, dtype=np.int64)
     for row, char in enumerate(item):
