@@ -86,9 +86,10 @@ def parse_number(c: Column | str) -> Column:
 
 
 def floor_days(later: Column, earlier: Column) -> Column:
-    """Whole days between two timestamps or dates, floored (-12 h is -1)."""
-    secs = (F.unix_seconds(F.to_timestamp(later)) - F.unix_seconds(F.to_timestamp(earlier)))
-    return F.floor(secs / F.lit(86400)).cast("int")
+    """Whole days between two timestamps or dates, floored (-12 h is -1), whatever the session's time zone."""
+    later, earlier = later.cast("timestamp_ntz"), earlier.cast("timestamp_ntz")
+    clock = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return F.datediff(later, earlier) - (clock(later) < clock(earlier)).cast("int")
 
 
 def signed_day(event: Column, consent: Column) -> Column:

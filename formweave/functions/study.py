@@ -22,6 +22,9 @@ OFF_SCHEDULE_EVENTS = ["floating_forms", "conversion", "unknown", "other_study"]
 RPMS_VISIT_CODES = {1: "screening", 2: "baseline", **{2 + m: f"month_{m}" for m in range(1, 13)},
                     15: "month_18", 16: "month_24", 98: "conversion", 99: "floating_forms"}
 
+# Visit codes of entry-status records: also other studies, and both consents at screening.
+ENTRY_STATUS_VISIT_CODES = {**RPMS_VISIT_CODES, 17: "other_study", 22: "other_study", 100: "screening", 101: "screening"}
+
 # Administrative columns every RPMS form CSV carries; they are not answers.
 RPMS_ADMIN_COLUMNS = ["LastModifiedDate", "subjectkey", "interview_date",
                       "interview_age", "gender", "visit"]

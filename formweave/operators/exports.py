@@ -40,18 +40,18 @@ def form_timelines(routed: DataFrame, consent: DataFrame) -> DataFrame:
     """Per subject, form and scheduled visit: study day and the file name.
 
     The row date is the latest interview date of the form at that event,
-    else its latest date of any kind, after 1950.  The file name carries the
+    else its latest date of any kind; a date up to 1950 counts as none.  The file name carries the
     form's day range, or 'day1to0001' without days or beyond day 2000.
     """
     sched = (routed.withColumn("visit", visit_of("event_name"))
              .withColumn("visit_ord", visit_ord("visit")).where(F.col("visit_ord").isNotNull()))
     d = parse_ymd("value")
-    d = F.when(d > F.lit("1950-12-31").cast("date"), d)
     rows = sched.groupBy("subject_id", "form_name", "visit").agg(
         F.max(F.when(F.col("variable").contains("interview_date"), d)).alias("iv"),
         F.max(F.when(F.col("variable").contains("date"), d)).alias("any_date"),
         F.first("visit_ord").alias("visit_ord"))
-    rows = (rows.withColumn("date", F.coalesce("iv", "any_date"))
+    latest = F.coalesce("iv", "any_date")
+    rows = (rows.withColumn("date", F.when(F.year(latest) > 1950, latest))
             .join(consent.select("subject_id", "consent_date"), "subject_id", "left"))
     day = absolute_day(F.to_timestamp_ntz("date"), F.to_timestamp_ntz("consent_date"))
     rows = rows.withColumn("day", day)
@@ -260,7 +260,7 @@ def catalog_files(listing: DataFrame, name_col: str = "file_name") -> DataFrame:
     parts = F.split(stem, "-")
     valid = F.size(parts) == 4
     type_parts = F.split(parts.getItem(2), "_")
-    tags = F.when(F.size(type_parts) > 2, F.array_join(F.slice(type_parts, 3, 1000), "_"))
+    tags = F.when(F.size(type_parts) > 2, F.array_join(F.slice(type_parts, 3, F.size(type_parts)), "_"))
 
     def part(expr):
         return F.when(valid, expr)
@@ -272,24 +272,17 @@ def catalog_files(listing: DataFrame, name_col: str = "file_name") -> DataFrame:
                           part(parts.getItem(3)).alias("time_range"))
 
 
-def rebuild_name(parsed: DataFrame, extra_tag: str | None = None) -> DataFrame:
-    """Rebuild file names from parsed parts, optionally adding a tag."""
-    type_part = F.concat_ws("_", "data_type", "category", "tags", *([F.lit(extra_tag)] if extra_tag else []))
-    return parsed.withColumn("rebuilt", F.when(F.col("valid"), F.concat_ws(
-        "-", "study", "subject", type_part, "time_range")))
-
 
 def harvest_metric_files(file_cells: DataFrame, variables: list[str]) -> DataFrame:
     """Chosen variables from the first row of each file, one row per subject.
 
     ``file_cells`` holds (subject_id, path, mtime, row_pos, variable, value).
-    Within a file the first row counts; across files the later file (by
+    Within a file only the first row counts, blank values included; across files the later file (by
     modification time, then path) wins for each variable.
     """
-    cand = file_cells.where(F.col("variable").isin(*variables))
-    first_rows = (cand.groupBy("subject_id", "path", "mtime")
+    cand = file_cells.where(F.col("variable").isin(*variables) & (F.col("value") != ""))
+    first_rows = (file_cells.groupBy("subject_id", "path", "mtime")
                   .agg(F.min("row_pos").alias("row_pos")))
     firsts = cand.join(first_rows, ["subject_id", "path", "mtime", "row_pos"], "left_semi")
     return (firsts.groupBy("subject_id").pivot("variable", variables)
             .agg(F.max_by("value", F.struct("mtime", "path"))))
-

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formweave.functions.columns import dimension, parse_dmy, trim_ws
-from formweave.functions.study import CSV_MISSING_VALUES, RPMS_ADMIN_COLUMNS, RPMS_VISIT_CODES
+from formweave.functions.study import ENTRY_STATUS_VISIT_CODES, CSV_MISSING_VALUES, RPMS_ADMIN_COLUMNS, RPMS_VISIT_CODES
 from formweave.operators.cells import UNCATEGORIZED
 
 CONSENT_FORM = "informed_consent_run_sheet"
@@ -63,9 +63,9 @@ def _rpms_form_name():
     return F.regexp_replace(stem, r"\.csv(\.flat)?$", "")
 
 
-def rpms_visit_name(code):
+def rpms_visit_name(code, codes: dict[int, str] = RPMS_VISIT_CODES):
     """Visit stem of an RPMS visit code; unknown for anything unmapped."""
-    mapping = F.create_map(*[x for k, v in RPMS_VISIT_CODES.items() for x in (F.lit(k), F.lit(v))])
+    mapping = F.create_map(*[x for k, v in codes.items() for x in (F.lit(k), F.lit(v))])
     return F.coalesce(F.try_element_at(mapping, code.try_cast("int")), F.lit("unknown"))
 
 
@@ -216,7 +216,7 @@ def entry_status_forms(entry_status: DataFrame, known_forms: DataFrame) -> DataF
     ``known_forms`` (a one-column protocol table) are unmapped and dropped.
     Four follow-up instruments take their screening or baseline names.
     """
-    visit = rpms_visit_name(F.col("visit").cast("string"))
+    visit = rpms_visit_name(F.col("visit").cast("string"), ENTRY_STATUS_VISIT_CODES)
     form = instrument_form(F.col("instrument_name"))
     for src, at, dst in FORM_VISIT_ALIASES:
         form = F.when((form == src) & (visit == at), F.lit(dst)).otherwise(form)

@@ -131,7 +131,3 @@ def schedule_pairs(schedule: DataFrame) -> list[tuple[str, str]]:
     pairs = sorted({(r["form"], r["visit"]) for r in rows},
                    key=lambda p: (order.get(p[1], len(order)), p[1], p[0]))
     return pairs
-
-
-def outcome_event_visit(outcomes: DataFrame) -> DataFrame:
-    return outcomes.withColumn("visit", visit_of("redcap_event_name"))

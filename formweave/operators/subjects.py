@@ -135,8 +135,7 @@ def rpms_form_consent_dates(rpms_raw: DataFrame) -> DataFrame:
                     trim_ws("raw_value").alias("v")))
     first = (rows.groupBy("subject_id")
              .agg(F.min_by("v", F.struct("row_pos", "form_file")).alias("v")))
-    parsed = F.coalesce(parse_dmy(F.col("v")), parse_dmy(F.substring("v", 1, 10)))
-    return first.select("subject_id", parsed.alias("consent_date")).where(F.col("consent_date").isNotNull())
+    return first.select("subject_id", parse_dmy(F.col("v")).alias("consent_date")).where(F.col("consent_date").isNotNull())
 
 
 def consent_dates(cells: DataFrame, rpms_raw: DataFrame, client_status: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ modal AS (
 near AS (
     SELECT s.subject_id, s.session_pos, m.visit
     FROM sessions s JOIN modal m USING (subject_id)
-    WHERE s.session_date IS NOT NULL
+    WHERE s.session_date IS NOT NULL AND m.visit IN ('baseline', 'month_2', 'month_6', 'month_12', 'month_24')
     QUALIFY row_number() OVER (PARTITION BY s.subject_id, s.session_pos
                                ORDER BY abs(date_diff('day', m.modal_date, s.session_date)),
                                         CASE m.visit WHEN 'screening' THEN 1 WHEN 'baseline' THEN 2

@@ -226,9 +226,5 @@ def harvest_metric_files(spark: SparkSession, root: str, variables: list[str] =
     raw = tables.redcap_cells(spark, root)
     file_cells = raw.select("subject_id", F.col("source_file").alias("path"), F.col("source_mdate").alias("mtime"),
                             F.col("record_pos").alias("row_pos"), "variable",
-                            cell_ops.trim_ws("raw_value").alias("value")).where(F.col("value") != "")
+                            cell_ops.trim_ws("raw_value").alias("value"))
     return export_ops.harvest_metric_files(file_cells, variables)
-
-
-def site_of_subject(df: DataFrame) -> DataFrame:
-    return df.withColumn("site_id", site_of("subject_id"))

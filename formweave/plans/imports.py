@@ -50,19 +50,14 @@ def forms_table(spark: SparkSession, root: str, with_payload: bool = True) -> Da
 
 
 def import_redcap_forms(spark: SparkSession, root: str) -> DataFrame:
-    """The forms table without its payload column.
-
-    A payload entry is one distinct variable present, so ``n_variables``
-    equals the filled count and the map need not be built to report it.
-    """
-    return forms_table(spark, root, with_payload=False)
+    """The forms table without its payload column; ``n_variables`` is the payload's size."""
+    return forms_table(spark, root).drop("form_data")
 
 
 def build_forms(spark: SparkSession, root: str) -> DataFrame:
     """Completeness of every present form row of the form system."""
-    return (form_ops.build_forms(routed_cells(spark, root), tables.dictionary(spark, root),
-                                 with_payload=False)
-            .select("subject_id", "form_name", "event_name", "variables_with_data",
+    forms = form_ops.build_forms(routed_cells(spark, root), tables.dictionary(spark, root))
+    return (forms.select("subject_id", "form_name", "event_name", F.size("form_data").alias("variables_with_data"),
                     "variables_without_data", "total_variables", "percent_complete"))
 
 

@@ -220,7 +220,3 @@ def upload_eligibility(spark: SparkSession, root: str) -> DataFrame:
     pairs = import_ops.schedule_pairs(tables.schedule(spark, root))
     form_qc = import_ops.classify_form_qc(tables.qc_tracker(spark, root), pairs)
     return status_ops.upload_eligibility(_subjects(spark, root), routed_cells(spark, root), form_qc)
-
-
-def event_visits(df: DataFrame) -> DataFrame:
-    return df.withColumn("visit", visit_of("event_name"))

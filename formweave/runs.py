@@ -106,10 +106,6 @@ def publish_all(spark: SparkSession, root: str, out: str, networks: list[str] =
     exports.write_named_csvs(spark, root, f"{out}/dashboard")
 
 
-def visits_present(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct visit stems of the current cells (to check what a publish covers)."""
-    return cells(spark, root).select(visit_of("event_name").alias("visit")).distinct().orderBy(F.col("visit"))
-
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m formweave.runs", description=__doc__.split("\n\n")[0])

@@ -60,13 +60,17 @@ def write_named_csvs(df: DataFrame, path: str, name_col: str, order_cols: list[s
                      columns: list[str] | None = None) -> None:
     """Write one CSV with a header per value of ``name_col`` under ``path``.
 
-    Each file is a folder ``<name_col>=<name>`` holding ordered part files;
-    rows are range-partitioned by (name, line) so a large file is spread
-    over several tasks while every part keeps line order.  Earlier output
-    under ``path`` is replaced.
+    Each file is a folder ``<name_col>=<name>`` with one ordered part file:
+    all lines of a name go to one task.  Earlier output under ``path`` is
+    replaced.  A run that stops halfway can leave some of the files; running
+    it again replaces them.
     """
     rendered = render_named_csvs(df, name_col, order_cols, columns)
-    (rendered.repartitionByRange("file_name", "line_no")
+    # A fixed number of tasks: few bytes, but many files to open.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rendered.repartition(tasks, "file_name")
      .sortWithinPartitions("file_name", "line_no")
      .select(F.col("file_name").alias(name_col), "line")
-     .write.mode("overwrite").partitionBy(name_col).text(path))
+     # Tasks move their own files into place; one by one on the driver, thousands of small files take minutes.
+     .write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .partitionBy(name_col).text(path))

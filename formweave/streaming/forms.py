@@ -123,7 +123,8 @@ def import_forms_stream(spark: SparkSession, root: str, table_path: str, checkpo
     The stream processes every file present and stops; calling again with
     the same checkpoint picks up only files that arrived since.
     """
-    query = start_form_import(spark, root, table_path, checkpoint_path, file_glob="redcap_cells*.parquet",
+    # As a path, the pattern covers both single files and folders of part files.
+    query = start_form_import(spark, f"{root.rstrip('/')}/redcap_cells*.parquet", table_path, checkpoint_path,
                               max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return current_forms(spark, table_path, dictionary)
