@@ -4,10 +4,14 @@ Every document's set of five-word shingles gets a signature of 128 minimum
 hashes.  The forest holds 32 orders of the signatures, each starting at
 another hash.  Documents that share a prefix stand side by side in an
 order, so a run of documents with a common prefix of at least four hashes
-is a region, and its members are candidates.  Crowded regions whose members
-are not linked yet are split by longer prefixes, and looked at again after
-the next links are known.  Every candidate is
-confirmed on the full shingle sets, and links are closed into components.
+is a region, and its members are candidates.
+
+Each document first meets a few neighbours: the ends of its regions, and in
+crowded regions those with longer and longer common prefixes.  That joins
+most members of a large group.  What is still in different components of one
+region is compared next: by pairs where these are few, else tile by tile on
+the full shingle sets, with only those links returned that join components.
+Every link is confirmed on the full sets.
 
 Two sets with similarity s share a region of one order with probability
 s**4, so all 32 orders miss a pair at s = 0.75 about once in 200,000 times.
@@ -31,8 +35,13 @@ SHINGLE_WORDS = 5
 SIGNATURE = 128
 ORDERS = 32
 PREFIX = 4
-# A region is compared pair by pair while it has at most this many open pairs per member.
-OPEN_PAIRS = 16
+# Prefixes whose neighbours meet first in regions of more than CROWDED documents.
+LONGER = (8, 16, 32)
+CROWDED = 16
+# A region is compared by pairs while it has at most this many open ones per member, and by tiles beyond.
+OPEN_PAIRS = 8
+# Shingles on each side of a tile.
+TILE = 1 << 18
 # Of the signature's 128 low bits, sets with similarity 0.75 differ in 16 on average; 37 is 5.6 standard deviations up.
 SKETCH_BITS = 37
 
@@ -130,29 +139,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     filled = profiles.where("n > 0")
     orders = filled.select("key", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("ord"))
     members = orders.select("key", "ord", _prefix_key(F.col("ord"), PREFIX).alias("region"))
-    regions = members.groupBy("region").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    crowded = tables.keep(members.join(regions, "region").distinct())
-
-    # First every document meets the ends of its regions; in a large group this links nearly all members.
-    ends = crowded.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    sketches = filled.select("key", "n", "sketch_a", "sketch_b").distinct()
-    pairs = _similar(ends.select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other"),
-                     sketches, percent)
-    pairs = tables.keep(pairs)
-    links = tables.keep(_confirmed(tables, texts, filled, pairs, percent))
-
-    # Then members of one region that are still in different components meet each other.  Where regions had to be
-    # split for this, another round follows: what was linked meanwhile leaves fewer open pairs there.
-    tested, split, fresh = pairs, True, True
+    crowded = tables.keep(members.join(_ends(members), "region").distinct())
+    sketches = tables.keep(filled.select("key", "n", "sketch_a", "sketch_b").distinct())
+
+    met = tables.keep(_similar(_neighbours(crowded, filled), sketches, percent))
+    links = tables.keep(_confirmed(tables, texts, filled, met, percent))
     found = connected_components(spark, links)
-    while split and fresh:
-        rest, split = _open_pairs(tables, crowded, filled, sketches, found, percent)
-        pairs = tables.keep(_similar(rest, sketches, percent, tested))
-        more = tables.keep(_confirmed(tables, texts, filled, pairs, percent))
-        fresh = not more.isEmpty()
-        if fresh:
-            links, tested = links.union(more), tested.union(pairs)
-            found = connected_components(spark, links)
+
+    few, many = _open_regions(tables, crowded, sketches, found)
+    pairs = tables.keep(_similar(_open_pairs(few, percent), sketches, percent, met))
+    more = tables.keep(_confirmed(tables, texts, filled, pairs, percent).union(
+        _tile_links(tables, texts, filled, many, percent)))
+    if not more.isEmpty():
+        found = connected_components(spark, more.union(found.toDF("a", "b")))
 
     rows = profiles.select("id", "key", "n")
     named = rows.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn(
@@ -184,50 +183,112 @@ def _may_link(left: str, right: str, percent: int) -> Column:
     return (F.least(*part("n")) * 100 >= F.greatest(*part("n")) * percent) & (apart <= SKETCH_BITS)
 
 
+def _full_sets(tables: Tables, texts: DataFrame, profiles: DataFrame, keys: DataFrame) -> DataFrame:
+    """The full shingle set of each of the distinct ``keys``, from one text that has it."""
+    source = profiles.join(keys, "key").groupBy("key").agg(F.min("id").alias("source_id"))
+    return tables.keep(texts.join(source, texts.id.eqNullSafe(source.source_id)).select("key", "text")
+                       .mapInArrow(_sets, "key long, shingles array<long>").dropDuplicates(["key"]))
+
+
 def _confirmed(tables: Tables, texts: DataFrame, profiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     if pairs.isEmpty():
         return pairs
-    needed = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    source = profiles.join(needed, "key").groupBy("key").agg(F.min("id").alias("source_id"))
-    sets = tables.keep(texts.join(source, texts.id.eqNullSafe(source.source_id)).select("key", "text")
-                       .mapInArrow(_sets, "key long, shingles array<long>"))
+    sets = _full_sets(tables, texts, profiles, pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
     both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
     return both.where(F.col("shared") * 100 >= (F.size("set_a") + F.size("set_b") - F.col("shared")) * percent).select(
-        "a", "b").distinct()
-
-
-def _open_pairs(tables: Tables, crowded: DataFrame, profiles: DataFrame, sketches: DataFrame, components: DataFrame,
-                percent: int) -> tuple[DataFrame, bool]:
-    """Pairs of documents in one region and different components, from as short a prefix as the region allows.
-
-    Also tells whether a region had to be split by longer prefixes.
+        "a", "b")
+
+
+def _ends(members: DataFrame) -> DataFrame:
+    """The smallest and largest key of each region that holds different ones, and its number of rows."""
+    return members.groupBy("region").agg(
+        F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("members")).where("low < high")
+
+
+def _neighbours(crowded: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For every document the outermost ends of its regions, per prefix length, as pairs (key, other)."""
+    large = crowded.where(F.col("members") > CROWDED).select("key", "ord")
+    signatures = profiles.join(large.select("key").distinct(), "key", "left_semi").select("key", "signature").distinct()
+    regions = F.array(*[F.struct(F.lit(depth).alias("depth"), _prefix_key(F.col("ord"), depth).alias("region"))
+                        for depth in LONGER])
+    longer = large.join(signatures, "key").select("key", F.inline(regions))
+    ends = crowded.select("key", F.lit(PREFIX).alias("depth"), "low", "high").union(
+        longer.join(_ends(longer), "region").select("key", "depth", "low", "high"))
+    outermost = ends.groupBy("key", "depth").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return outermost.select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
+
+
+def _open_regions(tables: Tables, crowded: DataFrame, sketches: DataFrame,
+                  components: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of the regions that span several components: of those with few open pairs, and of the others."""
+    rows = crowded.select("region", "key").join(components.withColumnRenamed("node", "key"), "key", "left").join(
+        sketches, "key").withColumn("component", F.coalesce("component", "key"))
+    regions = (rows.groupBy("region", "component").agg(F.count("*").alias("rows"), F.sum("n").alias("shingles"))
+               .groupBy("region").agg(
+                   F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("rows")).alias("closed"),
+                   F.sum("shingles").alias("shingles"), F.max(F.struct("rows", "component", "shingles")).alias("main"))
+               .withColumn("open", (F.col("rows") * F.col("rows") - F.col("closed")) / 2).where("open > 0"))
+    rows = tables.keep(rows.join(regions.select(
+        "region", (F.col("open") > F.col("rows") * OPEN_PAIRS).alias("many"), F.col("main.component").alias("main"),
+        F.ceil(F.col("shingles") / TILE).alias("parts"),
+        F.ceil((F.col("shingles") - F.col("main.shingles")) / TILE).alias("minor_parts")), "region"))
+    return rows.where("not many"), rows.where("many")
+
+
+def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (key, other) of documents in one region and different components that may be linked."""
+    left, right = rows.alias("l"), rows.alias("r")
+    return left.join(right, (F.col("l.region") == F.col("r.region")) & (F.col("l.key") < F.col("r.key"))
+                     & (F.col("l.component") != F.col("r.component")) & _may_link("l", "r", percent)).select(
+        F.col("l.key").alias("key"), F.col("r.key").alias("other"))
+
+
+def _tile_links(tables: Tables, texts: DataFrame, profiles: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Links that join different components within a region, from comparing the full sets in tiles of bounded size.
+
+    Members outside the region's main component are compared with all members.
     """
-    labels = components.select(F.col("node").alias("key"), "component")
-    rows = crowded.select("region", "ord", "key").join(labels, "key", "left").select(
-        "region", "ord", "key", F.coalesce("component", "key").alias("component"))
-    rows = rows.join(sketches, "key")
-    signatures = profiles.select("key", "signature")
-    pairs, depth = None, PREFIX
-    while True:
-        counts = (rows.groupBy("region", "component").agg(F.count("*").alias("n"))
-                  .groupBy("region").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("closed"))
-                  .withColumn("open", (F.col("n") * F.col("n") - F.col("closed")) / 2).where("open > 0"))
-        rows = tables.keep(rows.join(
-            counts.select("region", (F.col("open") > F.col("n") * OPEN_PAIRS).alias("dense")), "region"))
-        ready = rows.where("not dense") if depth < SIGNATURE else rows
-        left, right = ready.alias("l"), ready.alias("r")
-        met = left.join(right, (F.col("l.region") == F.col("r.region")) & (F.col("l.key") < F.col("r.key"))
-                        & (F.col("l.component") != F.col("r.component")) & _may_link("l", "r", percent)).select(
-            F.col("l.key").alias("key"), F.col("r.key").alias("other"))
-        pairs = met if pairs is None else pairs.union(met)
-        dense = rows.where("dense")
-        if depth >= SIGNATURE or dense.isEmpty():
-            return pairs, depth > PREFIX
-        depth *= 2
-        rows = dense.join(signatures, "key").select(
-            _prefix_key(F.col("ord"), depth).alias("region"), "ord", "key", "component", "n", "sketch_a", "sketch_b").distinct()
+    sets = _full_sets(tables, texts, profiles, rows.select("key").distinct())
+    part = lambda count: F.pmod(F.xxhash64("key"), F.col(count))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    minor = rows.where("component <> main").select(
+        "region", part("minor_parts").alias("i"), each("parts").alias("j"), "key", "component", F.lit(True).alias("minor"))
+    every = rows.select(
+        "region", each("minor_parts").alias("i"), part("parts").alias("j"), "key", "component", F.lit(False).alias("minor"))
+    return minor.union(every).join(sets, "key").groupBy("region", "i", "j").applyInArrow(
+        lambda tile: _joining_links(tile, percent), "a long, b long").distinct()
+
+
+def _joining_links(tile: pa.Table, percent: int) -> pa.Table:
+    """Links between the minor and the other rows of a tile, without those that join nothing new."""
+    minor = tile["minor"].to_numpy()
+    keys, components = tile["key"].to_numpy(), tile["component"].to_numpy()
+    groups = np.unique(components, return_inverse=True)[1]
+    lists = tile["shingles"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy()
+    values, ends = lists.flatten().to_numpy(), np.cumsum(sizes)
+    others = np.flatnonzero(~minor)
+    inside = np.repeat(~minor, sizes)
+    order = np.argsort(values[inside], kind="stable")
+    postings, owners = values[inside][order], np.repeat(np.arange(len(others)), sizes[others])[order]
+
+    label, links = np.arange(groups.max() + 1), []
+    for row in np.flatnonzero(minor):
+        mine = values[ends[row] - sizes[row]:ends[row]]
+        first = np.searchsorted(postings, mine)
+        runs = np.searchsorted(postings, mine, side="right") - first
+        places = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+        shared = np.bincount(owners[places], minlength=len(others))
+        linked = others[shared * 100 >= (sizes[row] + sizes[others] - shared) * percent]
+        joined, at = np.unique(label[groups[linked]], return_index=True)
+        new = joined != label[groups[row]]
+        links += [(min(keys[row], other), max(keys[row], other)) for other in keys[linked[at[new]]]]
+        if new.any():
+            label[np.isin(label, joined[new])] = label[groups[row]]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
