@@ -98,16 +98,16 @@ def status_columns(spark: SparkSession, root: str) -> list[DataFrame]:
         status_plans.removal_events(spark, root).select("subject_id", "removed", "removed_date",
                                                         "removed_event", "removed_reason"),
         rec.select("subject_id", "withdrawal_status"),
-        status_plans.conversion_status(spark, root).select("subject_id", "converted", "conversion_date",
+        status_plans.all_conversions(spark, root).select("subject_id", "converted", "conversion_date",
                                                            "converted_visit"),
-        status_plans.visit_started(spark, root),
-        status_plans.furthest_completed_visit(spark, root),
+        status_plans.all_visits_started(spark, root),
+        status_plans.all_visits_completed(spark, root),
     ]
 
 
 def attach_status(spark: SparkSession, root: str, visit: str = "baseline") -> DataFrame:
     """Status columns of every subject with cells at the visit."""
-    subjects = (cells(spark, root).where(visit_of("event_name") == visit).select("subject_id").distinct())
+    subjects = (export_cells(spark, root).where(visit_of("event_name") == visit).select("subject_id").distinct())
     return export_ops.attach_status(subjects, status_columns(spark, root), visit)
 
 
@@ -164,23 +164,30 @@ def combined_visit_export(spark: SparkSession, root: str, network: str = "Pronet
 
 
 def status_chart_table(spark: SparkSession, root: str) -> DataFrame:
+    """Status columns of both networks for the dashboard's charts.
+
+    Only the furthest completed visit tells recruited subjects from others;
+    the other columns are charted for everybody.
+    """
     rec = status_plans.recruitment_status_v2(spark, root)
+    started = status_plans.all_visits_started(spark, root)
     return export_ops.status_chart_table(
-        [rec.select("subject_id", "recruitment_status_v2", "withdrawal_status"),
-         status_plans.visit_started(spark, root),
-         status_plans.furthest_completed_visit(spark, root)],
-        exempt=["recruitment_status_v2"])
+        [rec.select("subject_id", "recruitment_status", "recruitment_status_v2", "withdrawal_status"),
+         status_plans.all_conversions(spark, root).select("subject_id", "converted"),
+         started, status_plans.all_visits_completed(spark, root)],
+        exempt=["recruitment_status", "recruitment_status_v2", "withdrawal_status", "converted",
+                *started.drop("subject_id").columns])
 
 
 def visit_status_report(spark: SparkSession, root: str) -> DataFrame:
-    return export_ops.visit_status_report(status_plans.visit_started(spark, root),
-                                          status_plans.furthest_completed_visit(spark, root),
-                                          status_plans.conversion_status(spark, root),
+    return export_ops.visit_status_report(status_plans.all_visits_started(spark, root),
+                                          status_plans.all_visits_completed(spark, root),
+                                          status_plans.all_conversions(spark, root),
                                           status_plans.removal_events(spark, root))
 
 
 def filter_report(spark: SparkSession, root: str) -> DataFrame:
-    return export_ops.filter_report(status_plans.subject_profiles(spark, root),
+    return export_ops.filter_report(status_plans.all_profiles(spark, root),
                                     status_plans.recruitment_status_v2(spark, root))
 
 
@@ -189,7 +196,7 @@ def subject_extracts(spark: SparkSession, root: str, study: str = "formweave") -
     from formweave.plans import cognition as cognition_plans
     rec = status_plans.recruitment_status_v2(spark, root)
     withdrawal = status_plans.withdrawal_status(spark, root)
-    conv = status_plans.conversion_status(spark, root)
+    conv = status_plans.all_conversions(spark, root)
     blood = (cognition_plans.blood_freeze_metrics(spark, root)
              .groupBy("subject_id").agg(F.count(F.lit(1)).alias("blood_draws"),
                                         F.max("draw_date").alias("last_draw_date")))

@@ -21,7 +21,7 @@ from formweave.operators import visits as visit_ops
 from formweave.operators.cells import current_cells, route_cells
 from formweave.plans.common import cells, routed_cells, subjects
 from formweave.plans.stages import stage
-from formweave.plans.imports import known_forms, register_subjects
+from formweave.plans.imports import completion_variables, known_forms, register_subjects
 from formweave.sources import tables
 
 
@@ -81,22 +81,23 @@ def _form_status(spark, root):
 
 
 def _build_form_status(spark, root):
-    c = cells(spark, root)
+    return _due_form_status(spark, root, routed_cells(spark, root), _subjects(spark, root))
+
+
+def _due_form_status(spark: SparkSession, root: str, routed: DataFrame, subject_ids: DataFrame) -> DataFrame:
+    """Completion and missingness of every form due for the subjects."""
     d = tables.dictionary(spark, root)
-    routed = route_cells(c, d)
-    exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c, _subjects(spark, root)), tables.schedule(spark, root))
-    csv_subjects = tables.rpms_cells(spark, root, ["subjectkey"]).select(F.col("subjectkey").alias("subject_id"))
-    completion = visit_ops.form_completion(exp, c, d)
-    missing = visit_ops.form_missingness(exp, routed, d, _status_forms(spark, root), csv_subjects)
-    return visit_ops.form_status(completion, missing)
+    exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(routed, subject_ids), tables.schedule(spark, root))
+    return visit_ops.form_status(
+        visit_ops.form_completion(exp, routed, d),
+        visit_ops.form_missingness(exp, routed, d, _status_forms(spark, root), csv_subjects(spark, root)))
 
 
 def form_missingness(spark: SparkSession, root: str) -> DataFrame:
     c = cells(spark, root)
     d = tables.dictionary(spark, root)
     exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c, _subjects(spark, root)), tables.schedule(spark, root))
-    csv_subjects = tables.rpms_cells(spark, root, ["subjectkey"]).select(F.col("subjectkey").alias("subject_id"))
-    return (visit_ops.form_missingness(exp, route_cells(c, d), d, _status_forms(spark, root), csv_subjects)
+    return (visit_ops.form_missingness(exp, route_cells(c, d), d, _status_forms(spark, root), csv_subjects(spark, root))
             .select("subject_id", "visit", "form_name", "missing"))
 
 
@@ -144,28 +145,19 @@ def recruitment_status(spark: SparkSession, root: str, raw: DataFrame | None = N
     """
     if raw is None:
         return stage(spark, root, "recruitment_status", lambda: _recruitment_status(
-            spark, root, cells(spark, root), routed_cells(spark, root), _subjects(spark, root),
-            _form_status(spark, root), anchor_dates(spark, root)))
-    c = current_cells(raw)
-    d = tables.dictionary(spark, root)
-    routed = route_cells(c, d)
-    exp = subject_ops.expected_forms(subject_ops.schedule_cohorts(c, raw.select("subject_id").distinct()),
-                                     tables.schedule(spark, root))
-    csv_subjects = tables.rpms_cells(spark, root, ["subjectkey"]).select(F.col("subjectkey").alias("subject_id"))
-    status = visit_ops.form_status(visit_ops.form_completion(exp, c, d),
-                                   visit_ops.form_missingness(exp, routed, d, _status_forms(spark, root),
-                                                              csv_subjects))
-    return _recruitment_status(spark, root, c, routed, raw.select("subject_id").distinct(), status,
+            routed_cells(spark, root), _subjects(spark, root), _form_status(spark, root), anchor_dates(spark, root)))
+    routed = route_cells(current_cells(raw), tables.dictionary(spark, root))
+    subject_ids = raw.select("subject_id").distinct()
+    return _recruitment_status(routed, subject_ids, _due_form_status(spark, root, routed, subject_ids),
                                visit_ops.visit_anchor_dates(routed))
 
 
-def _recruitment_status(spark: SparkSession, root: str, c: DataFrame, routed: DataFrame,
-                        subject_ids: DataFrame, status: DataFrame, anchors: DataFrame) -> DataFrame:
-    consent = subject_ops.form_consent_dates(c)
-    profiles = subject_ops.subject_profiles(c)
-    conversion = status_ops.conversion_status(routed, anchors, subject_ids)
-    baseline = status_ops.valid_baseline(status)
-    return status_ops.recruitment_status(subject_ids, consent, profiles, conversion, baseline)
+def _recruitment_status(routed: DataFrame, subject_ids: DataFrame, status: DataFrame, anchors: DataFrame,
+                        consent: DataFrame | None = None) -> DataFrame:
+    return status_ops.recruitment_status(
+        subject_ids, subject_ops.form_consent_dates(routed) if consent is None else consent,
+        subject_ops.subject_profiles(routed), status_ops.conversion_status(routed, anchors, subject_ids),
+        status_ops.valid_baseline(status))
 
 
 def recruitment_status_report(spark: SparkSession, root: str) -> DataFrame:
@@ -180,20 +172,76 @@ def removal_events(spark: SparkSession, root: str) -> DataFrame:
 def _removal_events(spark: SparkSession, root: str) -> DataFrame:
     routed = routed_cells(spark, root)
     client = import_ops.load_client_status(tables.client_status(spark, root))
-    csv_subjects = tables.rpms_cells(spark, root, ["subjectkey"]).select(F.col("subjectkey").alias("subject_id"))
     return status_ops.removal_events(register_subjects(spark, root),
                                      status_ops.form_removals(routed, anchor_dates(spark, root)),
-                                     status_ops.client_status_removals(client), csv_subjects)
+                                     status_ops.client_status_removals(client), csv_subjects(spark, root))
+
+
+def csv_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct subject ids of the CSV network."""
+    return stage(spark, root, "csv_subjects", lambda: tables.rpms_cells(spark, root, ["subjectkey"]).select(
+        F.col("subjectkey").alias("subject_id")).where(F.col("subject_id").isNotNull()).distinct())
+
+
+def csv_routed_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Latest cells of the CSV network in the form system's shape, with completion flags from the entry status."""
+    def build():
+        columns = ["subject_id", F.col("event_name").alias("redcap_event_name"), "variable", F.col("value").alias("raw_value")]
+        answers = form_ops.harmonize_rpms(tables.rpms_cells(spark, root)).select(*columns, "source_mdate")
+        flags = completion_variables(spark, root).select(*columns)
+        raw = answers.unionByName(flags, allowMissingColumns=True)
+        return route_cells(current_cells(raw), tables.dictionary(spark, root))
+    return stage(spark, root, "csv_routed_cells", build)
+
+
+def _csv_form_status(spark, root):
+    return stage(spark, root, "csv_form_status", lambda: _due_form_status(
+        spark, root, csv_routed_cells(spark, root), csv_subjects(spark, root)))
+
+
+def all_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion status of the subjects of both networks."""
+    routed = csv_routed_cells(spark, root)
+    return conversion_status(spark, root).unionByName(stage(
+        spark, root, "csv_conversion_status", lambda: status_ops.conversion_status(
+            routed, visit_ops.visit_anchor_dates(routed), csv_subjects(spark, root))))
+
+
+def all_visits_started(spark: SparkSession, root: str) -> DataFrame:
+    """Last started visit of the subjects of both networks."""
+    return visit_started(spark, root).unionByName(
+        visit_ops.visit_started(_csv_form_status(spark, root), csv_subjects(spark, root)))
+
+
+def all_visits_completed(spark: SparkSession, root: str) -> DataFrame:
+    """Furthest completed visit of the subjects of both networks."""
+    return furthest_completed_visit(spark, root).unionByName(visit_ops.furthest_completed_visit(
+        visit_ops.visit_completion(_csv_form_status(spark, root), csv_subjects(spark, root))))
+
+
+def all_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles of the subjects of both networks, without consent dates (``consent_dates`` has them)."""
+    return subject_profiles(spark, root).unionByName(
+        subject_ops.subject_profiles(csv_routed_cells(spark, root), csv_subjects(spark, root))).drop("consent_date")
+
+
+def all_recruitment(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel flags and status of the subjects of both networks."""
+    def build():
+        routed = csv_routed_cells(spark, root)
+        consent = consent_dates(spark, root).where(F.col("consent_date").isNotNull())
+        return _recruitment_status(routed, csv_subjects(spark, root), _csv_form_status(spark, root),
+                                   visit_ops.visit_anchor_dates(routed), consent)
+    return recruitment_status(spark, root).unionByName(stage(spark, root, "csv_recruitment_status", build))
 
 
 def withdrawal_status(spark: SparkSession, root: str) -> DataFrame:
-    return status_ops.withdrawal_status(removal_events(spark, root), recruitment_status(spark, root))
+    return status_ops.withdrawal_status(removal_events(spark, root), all_recruitment(spark, root))
 
 
 def recruitment_status_v2(spark: SparkSession, root: str) -> DataFrame:
-    rec = recruitment_status(spark, root)
-    withdrawal = status_ops.withdrawal_status(removal_events(spark, root), rec)
-    return status_ops.recruitment_status_v2(rec, withdrawal, conversion_status(spark, root))
+    return status_ops.recruitment_status_v2(all_recruitment(spark, root), withdrawal_status(spark, root),
+                                            all_conversions(spark, root))
 
 
 def site_recruitment_funnel(spark: SparkSession, root: str) -> DataFrame:
