@@ -42,7 +42,7 @@ CROWDED = 16
 OPEN_PAIRS = 8
 # Shingles on each side of a tile.
 TILE = 1 << 18
-# Of the signature's 128 low bits, sets with similarity 0.75 differ in 16 on average; 37 is 5.6 standard deviations up.
+# Of the sketch's 128 bits, one per minimum, sets with similarity 0.75 differ in 16 on average; 37 is 5.6 standard deviations up.
 SKETCH_BITS = 37
 
 _RANDOM = np.random.default_rng(20240229)
@@ -76,6 +76,15 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
+def _sketches(signatures: np.ndarray) -> np.ndarray:
+    """One bit per minimum hash, as two 64-bit numbers a row.
+
+    The bit is taken after mixing: all factors are odd, so the low bits of
+    one shingle's hashes are the same up to a constant.
+    """
+    return np.packbits((mix(signatures.astype(np.uint64)) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+
+
 def _set_key(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -95,7 +104,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(len(shingles))
                 signatures.append(_signature(shingles) if len(shingles) else np.zeros(SIGNATURE, np.uint32))
             table = np.stack(signatures)
-            sketch = np.packbits((table & 1).astype(bool), axis=1).view(np.int64)
+            sketch = _sketches(table)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(start, end - start), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
                 pa.array(sketch[:, 0].copy()), pa.array(sketch[:, 1].copy()),
