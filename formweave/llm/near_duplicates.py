@@ -97,7 +97,7 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end, data, offsets in text_blocks(batch.column(1)):
+        for start, end, data, offsets in text_blocks(batch.column(2)):
             keys, sizes, signatures = [], [], []
             for shingles in shingle_sets(data, offsets):
                 keys.append(_set_key(shingles))
@@ -106,10 +106,11 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = np.stack(signatures)
             sketch = _sketches(table)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(start, end - start), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+                *(column.slice(start, end - start) for column in batch.columns[:2]),
+                pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
                 pa.array(sketch[:, 0].copy()), pa.array(sketch[:, 1].copy()),
                 _lists(list(table.view(np.int32)), pa.int32())],
-                names=["id", "key", "n", "sketch_a", "sketch_b", "signature"])
+                names=["id", "row", "key", "n", "sketch_a", "sketch_b", "signature"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +129,11 @@ def _prefix_key(order: Column, depth: int) -> Column:
     return F.xxhash64(order, F.slice(twice, order * PREFIX + 1, F.lit(depth)))
 
 
+def _row_key(id_column: str, text_column: str) -> Column:
+    """A hash that tells rows apart where ids are null or repeated; equal only for the same id and text."""
+    return F.xxhash64(F.col(id_column).cast("long"), F.col(text_column))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     percent: int = 75) -> DataFrame:
     """Group documents whose five-word shingle sets have a similarity of ``percent`` (75 or more).
@@ -139,12 +145,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     id are judged by their own text.  A null id is never a component's id
     unless the whole component has none.  Other columns are ignored.
     """
+    named = _grouped(spark, docs, id_column, text_column, percent)
+    return named.select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("first.id")).otherwise(F.col("id")).alias("component_id")).withColumn(
+        "kept", F.col(id_column).eqNullSafe(F.col("component_id")))
+
+
+def _grouped(spark: SparkSession, docs: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
+    """Per input row: id, row key, n (shingles) and the ``first`` row (id, row) of its component, null without shingles."""
     if percent < 75:
         raise ValueError("the forest is laid out for similarities of 75 percent or more")
     tables = Tables(spark, "near-duplicates")
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), _row_key(id_column, text_column).alias("row"),
+                        F.col(text_column).alias("text"))
     profiles = tables.keep(texts.mapInArrow(
-        _profiles, "id long, key long, n long, sketch_a long, sketch_b long, signature array<int>"))
+        _profiles, "id long, row long, key long, n long, sketch_a long, sketch_b long, signature array<int>"))
     filled = profiles.where("n > 0")
     orders = filled.select("key", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("ord"))
     members = orders.select("key", "ord", _prefix_key(F.col("ord"), PREFIX).alias("region"))
@@ -162,14 +178,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     if not more.isEmpty():
         found = connected_components(spark, more.union(found.toDF("a", "b")))
 
-    rows = profiles.select("id", "key", "n")
+    rows = profiles.select("id", "row", "key", "n")
     named = rows.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "key")))
-    smallest = named.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
-    return named.join(smallest, "component", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")).withColumn(
-        "kept", F.col(id_column).eqNullSafe(F.col("component_id")))
+    # Rows with an id come before those without.
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    first = named.where("n > 0").groupBy("component").agg(F.min(order).alias("first"))
+    return named.join(first, "component", "left").select("id", "row", "n", "first")
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, percent: int, tested: DataFrame | None = None) -> DataFrame:
@@ -194,8 +209,8 @@ def _may_link(left: str, right: str, percent: int) -> Column:
 
 def _full_sets(tables: Tables, texts: DataFrame, profiles: DataFrame, keys: DataFrame) -> DataFrame:
     """The full shingle set of each of the distinct ``keys``, from one text that has it."""
-    source = profiles.join(keys, "key").groupBy("key").agg(F.min("id").alias("source_id"))
-    return tables.keep(texts.join(source, texts.id.eqNullSafe(source.source_id)).select("key", "text")
+    source = profiles.join(keys, "key").groupBy("key").agg(F.min("row").alias("row"))
+    return tables.keep(texts.join(source, "row").select("key", "text")
                        .mapInArrow(_sets, "key long, shingles array<long>").dropDuplicates(["key"]))
 
 
@@ -304,15 +319,19 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str
                             percent: int = 75) -> DataFrame:
     """The rows of ``docs``, with all columns, without near-duplicates: one document of each group stays.
 
-    That is the one with the smallest id; of rows that repeat it, one stays.
-    Documents without text are all kept, once per id.
+    That is one with the smallest id; one without an id stays only where no
+    member has any.  Each row is judged by its own text, so different texts
+    that share an id, or have none, don't affect each other.  Documents
+    without words are all kept; of those that repeat an id and text, one stays.
     """
-    groups = Tables(spark, "near-duplicates").keep(near_duplicates(spark, docs, id_column, text_column, percent))
-    dropped = groups.where("not kept").select(F.col(id_column).alias("dropped_id")).distinct()
-    kept = docs.join(dropped, docs[id_column].eqNullSafe(F.col("dropped_id")), "left_anti")
-    repeated = groups.where("kept").groupBy(F.col(id_column).alias("repeated_id")).count().where("count > 1").drop("count")
+    groups = Tables(spark, "near-duplicates").keep(_grouped(spark, docs, id_column, text_column, percent))
+    own = _row_key(id_column, text_column)
+    dropped = groups.where("row <> first.row").select(F.col("row").alias("dropped_row")).distinct()
+    kept = docs.join(dropped, own == F.col("dropped_row"), "left_anti")
+    repeated = groups.where("row = first.row or n = 0 and id is not null").groupBy(
+        F.col("row").alias("repeated_row")).count().where("count > 1").drop("count")
     if repeated.isEmpty():
         return kept
-    again = docs[id_column].eqNullSafe(F.col("repeated_id"))
+    again = own == F.col("repeated_row")
     return kept.join(repeated, again, "left_anti").union(
-        kept.join(repeated, again, "left_semi").dropDuplicates([id_column]))
+        kept.join(repeated, again, "left_semi").dropDuplicates([id_column, text_column]))
