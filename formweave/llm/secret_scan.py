@@ -4,16 +4,18 @@ Known forms are found by pattern: assignments to password-like names, access
 keys and long hexadecimal strings.  Unknown forms are found by how random
 they look.  Every other string of at least 20 key characters with a digit is
 tested against the smallest alphabet that holds it (hexadecimal, base 32,
-base 36 or base 64):
+base 36, base 62 or all key characters):
 
 - chi-squared of its character counts against equal shares;
 - the number of runs above and below the middle of the alphabet;
 - the correlation of neighbouring characters.
 
-A string is a candidate if the last two tests find nothing unusual.  Its
-p-value is the chance that ordinary words and numbers spread this evenly,
-which only long strings can make small.  The false-discovery rate over all
-documents is then controlled separately for each class of lengths.
+A string is a candidate if these tests find nothing unusual.  Its evidence is
+how much likelier it is as a random key than as plain text, by a model of
+names, words and numbers that rates each character after the one before.
+Plain text reaches a ratio of r with a chance of at most about 1/r, which
+serves as p-value.  The false-discovery rate over all documents is then controlled
+separately for each class of lengths.
 """
 
 from __future__ import annotations
@@ -32,18 +34,50 @@ RANDOM = "random"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
 PLACEHOLDER = "[secret removed]"
 
-# Alphabets: pattern, characters, and how much the squared character shares of plain text exceed equal shares.
+DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Alphabets by pattern; the first that fits counts.
 ALPHABETS = {
-    "[0-9a-f]+": ("0123456789abcdef", 0.6),
-    "[A-Z2-7]+": ("234567ABCDEFGHIJKLMNOPQRSTUVWXYZ", 1.1),
-    "[0-9a-z]+": ("0123456789abcdefghijklmnopqrstuvwxyz", 1.3),
-    ".+": ("+-/0123456789=ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz", 2.8),
+    "[0-9a-f]+": DIGITS + "abcdef",
+    "[0-9A-F]+": DIGITS + "ABCDEF",
+    "[A-Z2-7]+": "234567" + UPPER,
+    "[0-9a-z]+": DIGITS + LOWER,
+    "[0-9A-Z]+": DIGITS + UPPER,
+    "[0-9A-Za-z]+": DIGITS + UPPER + LOWER,
+    ".+": "+-/" + DIGITS + "=" + UPPER + "_" + LOWER,
 }
+# How rare each letter a-z is after a-z (rows 1 to 26) and at the start of a word, in thirds of a decade.  Counted in
+# program messages in English and six other languages, with a tenth of all letters taken as equally likely.
+LETTER_PAIRS = """
+    54447646465342557343556656 36772777357367377356376747 37573772374577277463477777 37751766277666367556477767 56445556576442656234656566 37763467277577277455477767 36762755376564467455376777
+    27771776377566377564476777 45344547766442356433657675 26742667374674357757356775 26662765375565367544475767 26742666277367367754467757 24772777377646337766477777 37433536475665367743557766
+    65455557676432547244455777 27563765476477347354477766 57776777577777677776076777 36542657376655366444466756 37472764375566447732476757 37672773377677367355476756 44553557476433647333766676
+    27771777377777377667677777 27762773277674377457577767 46463676276767527762677656 26664767476534337533476767 26772765277677477775375774 44434455465444446434455766
+""".split()
+# Chance of a sign, digit, upper-case and lower-case letter in plain text after each of these.
+NEXT_KIND = ((0.10, 0.20, 0.20, 0.50), (0.15, 0.75, 0.05, 0.05), (0.05, 0.05, 0.50, 0.40), (0.07, 0.03, 0.05, 0.85))
+SIGNS = 5
 FALSE_DISCOVERIES = 0.01
 UNUSUAL = 3.0
 STEPS_PER_DECADE = 4
 LENGTH_CLASSES = (24, 32, 48, 64, 128)
 
+
+def _rarities() -> str:
+    """How rare each character is in plain text after each other, in hundredths of a decade, as a comma-separated list.
+
+    Characters count from 1 in the order of digits, upper and lower case; 0 is any sign, or the start.
+    """
+    symbols = [(0, 0), *((1, 0) for _ in DIGITS), *((2, i) for i in range(26)), *((3, i) for i in range(26))]
+
+    def rarity(before: tuple[int, int], after: tuple[int, int]) -> float:
+        row = LETTER_PAIRS[before[1] if before[0] > 1 else 26]
+        within = (math.log10(SIGNS), 1, *[int(row[after[1]]) / 3] * 2)[after[0]]
+        return within - math.log10(NEXT_KIND[before[0]][after[0]])
+
+    return ",".join(str(round(100 * rarity(x, y))) for x in symbols for y in symbols)
+
+
+_RARITIES = _rarities()
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
@@ -78,24 +112,30 @@ def known_spans(text: Column) -> Column:
 
 
 def _random_step(value: Column) -> Column:
-    """How far below 1 the p-value of "this is plain text" lies, in quarter decades; 0 if it doesn't look random."""
-    size = F.length(value).cast("double")
-    chars = F.split(value, "")
+    """How much likelier a random key is than plain text, in quarter decades; 0 if it doesn't look random."""
+    *narrow, (_, alphabet) = ALPHABETS.items()
+    alphabet = F.lit(alphabet)
+    for pattern, characters in reversed(narrow):
+        alphabet = F.when(F.regexp_like(value, F.lit(f"^{pattern}$")), F.lit(characters)).otherwise(alphabet)
+    one = F.array(F.struct(value.alias("value"), alphabet.alias("alphabet")))
+    return F.get(F.transform(one, lambda v: _alphabet_step(v["value"], v["alphabet"])), F.lit(0))
+
+
+def _plain_decades(chars: Column) -> Column:
+    """How rare the characters are as plain text, in decades."""
+    codes = F.transform(chars, lambda c: F.call_function("instr", F.lit(DIGITS + UPPER + LOWER), c))
+    rarities, symbols = F.split(F.lit(_RARITIES), ",").cast("array<int>"), 1 + len(DIGITS + UPPER + LOWER)
+    each = F.zip_with(F.slice(F.concat(F.array(F.lit(0)), codes), F.lit(1), F.size(codes)), codes,
+                      lambda x, y: F.get(rarities, x * symbols + y))
+    return F.aggregate(each, F.lit(0), lambda total, x: total + x) / 100
+
+
+def _alphabet_step(value: Column, alphabet: Column) -> Column:
+    size, letters, chars = F.length(value).cast("double"), F.length(alphabet), F.split(value, "")
     squares = F.aggregate(F.array_distinct(chars), F.lit(0.0),
                           lambda total, c: total + F.pow(size - F.length(F.replace(value, c, F.lit(""))), F.lit(2)))
-    step = F.lit(0)
-    for pattern, (alphabet, excess) in reversed(ALPHABETS.items()):
-        step = F.when(F.regexp_like(value, F.lit(f"^{pattern}$")),
-                      _alphabet_step(chars, size, squares, alphabet, excess)).otherwise(step)
-    return step
-
-
-def _alphabet_step(chars: Column, size: Column, squares: Column, alphabet: str, excess: float) -> Column:
-    letters = len(alphabet)
-    uneven = squares * letters / size - size
-    plain = (uneven - (letters - 1) - size * excess) / F.sqrt(2 * (letters - 1) + 4 * size * excess)
-    skewed = (uneven - (letters - 1)) / math.sqrt(2 * (letters - 1))
-    codes = F.transform(chars, lambda c: F.call_function("instr", F.lit(alphabet), c) - (letters + 1) / 2)
+    skewed = (squares * letters / size - size - (letters - 1)) / F.sqrt(2 * (letters - 1))
+    codes = F.transform(chars, lambda c: F.call_function("instr", alphabet, c) - (letters + 1) / 2)
     pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1),
                        lambda x, y: F.struct(x.alias("x"), y.alias("y")))
     spread = F.aggregate(codes, F.lit(0.0), lambda total, x: total + x * x)
@@ -103,10 +143,10 @@ def _alphabet_step(chars: Column, size: Column, squares: Column, alphabet: str,
         spread, F.lit(1e-9)) * F.sqrt(size)
     changes = F.size(F.filter(pairs, lambda p: (p["x"] > 0) != (p["y"] > 0)))
     runs = (changes - (size - 1) / 2) / (F.sqrt(size - 1) / 2)
-    # Logistic form of the normal distribution's lower tail.
-    decades = F.log10(1 + F.exp(F.least(-(1.5976 * plain + 0.070566 * plain * plain * plain), F.lit(600.0))))
+    # The choice among the alphabets is paid for by their number.
+    decades = _plain_decades(chars) - size * F.log10(letters) - math.log10(len(ALPHABETS))
     usual = (skewed < UNUSUAL) & (F.abs(serial) < UNUSUAL) & (F.abs(runs) < UNUSUAL)
-    return F.when(usual, F.least(F.floor(decades * STEPS_PER_DECADE), F.lit(80)).cast("int")).otherwise(0)
+    return F.when(usual, F.greatest(F.lit(0), F.least(F.floor(decades * STEPS_PER_DECADE), F.lit(80))).cast("int")).otherwise(0)
 
 
 def _length_class(size: Column) -> Column:
