@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formweave.llm import byte_bpe, decontamination, language_id, quality, secret_scan, token_files, url_rules, warc_archive
+from formweave.llm.centroid_clusters import centroid_clusters
+from formweave.llm.conversation_trie import conversation_paths, prefix_tree, with_openings
 from formweave.llm.near_duplicates import near_duplicates
 from formweave.llm.sampling import held_out
 from formweave.llm.storage import shared_path
@@ -95,3 +97,13 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
                                              tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_token_files(spark, manifest).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of vectors around 40 centroids."""
+    return centroid_clusters(spark, read_table(spark, root, "embeddings"))
+
+
+def conversation_openings(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix tree of conversations whose first turns are shared within blocks of 20 ids."""
+    return prefix_tree(spark, with_openings(conversation_paths(read_table(spark, root, "conversations"))))
