@@ -11,6 +11,7 @@ from formweave.llm import byte_bpe, decontamination, language_id, quality, secre
 from formweave.llm.centroid_clusters import centroid_clusters
 from formweave.llm.conversation_trie import conversation_paths, prefix_tree, with_openings
 from formweave.llm.near_duplicates import near_duplicates
+from formweave.llm.repeated_passages import without_repeats
 from formweave.llm.sampling import held_out
 from formweave.llm.storage import shared_path
 from formweave.llm.vector_duplicates import near_duplicate_vectors
@@ -107,3 +108,11 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
 def conversation_openings(spark: SparkSession, root: str) -> DataFrame:
     """The prefix tree of conversations whose first turns are shared within blocks of 20 ids."""
     return prefix_tree(spark, with_openings(conversation_paths(read_table(spark, root, "conversations"))))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones, as digests."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return without_repeats(spark, read_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
