@@ -58,21 +58,30 @@ def without_repeats(spark: SparkSession, docs: DataFrame, most_pieces: int = MOS
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         F.xxhash64("doc_id", "text").alias("row"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), "doc_id", "text")
     anchors = tables.keep(texts.select("row", "text").mapInArrow(_anchors, "row long, anchor long, place long"))
-    repeated = anchors.groupBy("anchor").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("anchor")
-    pieces = tables.keep(_cut(anchors.join(repeated, "anchor", "left_semi"), texts))
-    tables.drop(anchors)
+    repeated = tables.keep(anchors.groupBy("anchor").agg(F.min("row").alias("low"), F.max("row").alias("high"))
+                           .where("low < high").select("anchor"))
+    tables.release_shuffles()
+    places = tables.keep(anchors.join(repeated, "anchor", "left_semi"))
+    tables.drop(anchors, repeated)
+    tables.release_shuffles()
+    pieces = tables.keep(_cut(places, texts))
+    tables.drop(places)
+    tables.release_shuffles()
     different = pieces.groupBy("piece", "left_key", "right_key", "anchor", "offset").agg(
         F.min("doc").alias("low"), F.max("doc").alias("high"))
     found = tables.keep(different.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _shared(batches, most_pieces),
         "left_key long, right_key long, start int, end int, first long, window binary"))
+    tables.release_shuffles()
     windows = found.where("window is not null")
     firsts = windows.groupBy("window").agg(F.min("first").alias("first"))
     spans = found.where("window is null").drop("window").unionByName(
         windows.drop("first").join(firsts, "window").drop("window"))
     covered = pieces.select("row", "doc", "begin", "left_key", "right_key").join(spans, ["left_key", "right_key"]).where("first < doc").select(
         "row", F.struct((F.col("begin") + F.col("start")).alias("start"), (F.col("begin") + F.col("end")).alias("end")).alias("span"))
-    removed = covered.groupBy("row").agg(F.collect_list("span").alias("removed"))
+    removed = tables.keep(covered.groupBy("row").agg(F.collect_list("span").alias("removed")))
+    tables.drop(pieces, found)
+    tables.release_shuffles()
     return texts.select("row", "doc_id", "text").join(removed, "row", "left").select("doc_id", "text", "removed").mapInArrow(
         _without, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 

@@ -47,3 +47,7 @@ class Tables:
             _, path = self.paths.pop(id(df))
             where = context._jvm.org.apache.hadoop.fs.Path(path)
             where.getFileSystem(context._jsc.hadoopConfiguration()).delete(where, True)
+
+    def release_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of finished steps now; it does so when the driver collects garbage."""
+        self.spark.sparkContext._jvm.System.gc()
