@@ -47,6 +47,15 @@ MILESTONES = ["baseline", "month_1", "month_2", "month_6", "month_12", "month_18
 # Forms never required for a visit to count as completed.
 NOT_REQUIRED_FORMS = ["coenrollment_form", "sociodemographics"]
 
+# Baseline forms that count towards a valid baseline.
+BASELINE_FORMS = [
+    "assist", "blood_sample_preanalytic_quality_assurance", "bprs", "cbc_with_differential", "cdss", "cssrs_baseline",
+    "current_health_status", "daily_activity_and_saliva_sample_collection", "eeg_run_sheet", "global_functioning_role_scale",
+    "global_functioning_social_scale", "iq_assessment_wasiii_wiscv_waisiv", "item_promis_for_sleep", "mri_run_sheet", "nsipr",
+    "oasis", "penncnb", "perceived_discrimination_scale", "perceived_stress_scale", "pgis", "premorbid_iq_reading_accuracy",
+    "pubertal_developmental_scale", "scid5_psychosis_mood_substance_abuse", "speech_sampling_run_sheet",
+]
+
 # In-band missing codes, by consumer.
 MEDICATION_MISSING_VALUES = ["-3", "-9", "99999", "999999"]
 CSV_MISSING_VALUES = ["-3", "-9"]

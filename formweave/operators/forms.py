@@ -195,6 +195,33 @@ def harmonize_rpms(raw: DataFrame) -> DataFrame:
             .where(F.col("value") != ""))
 
 
+def csv_answers(raw: DataFrame) -> DataFrame:
+    """Answers of the CSV files as cells: one data row per subject, form and event, the one with the smallest position.
+
+    Administrative columns and blanks are left out, values are trimmed and
+    day-first dates become yyyy-MM-dd.  Only the columns that place a row are
+    read to choose the rows.
+
+    Output: subject_id, event_name, variable, value, source_mdate.
+    """
+    v = trim_ws("raw_value")
+    of = lambda column: F.max(F.when(F.col("column_name") == column, v))
+    rows = raw.groupBy("subjectkey", "form_file", "row_pos").agg(
+        of("visit").alias("visit_code"), of("group").alias("consent_group"), of("chric_consent_date").alias("consent_text"))
+    rows = rows.select("*", F.col("subjectkey").alias("subject_id"), _rpms_form_name().alias("form_name")).drop("subjectkey")
+    event = F.concat(rpms_visit_name(F.col("visit_code")), F.lit("_arm_"), F.coalesce("arm", F.lit(1)).cast("string"))
+    place = F.struct("row_pos", "form_file")
+    kept = (rows.join(rpms_arms(rows), "subject_id", "left").groupBy("subject_id", "form_name", event.alias("event_name"))
+            .agg(F.min(place).alias("place")).select("subject_id", "event_name", "place.*"))
+    answers = (raw.where(~F.col("column_name").isin(*RPMS_ADMIN_COLUMNS) & (v != ""))
+               .select(F.col("subjectkey").alias("subject_id"), "form_file", "row_pos", F.col("column_name").alias("variable"),
+                       v.alias("value"), "source_mdate").dropDuplicates(["form_file", "row_pos", "variable"]))
+    date = parse_dmy("value")
+    value = F.when(date.isNotNull(), F.date_format(date, "yyyy-MM-dd")).otherwise(F.col("value"))
+    return answers.join(kept, ["subject_id", "form_file", "row_pos"]).select(
+        "subject_id", "event_name", "variable", value.alias("value"), "source_mdate")
+
+
 def instrument_form(name):
     """Form name of an entry-status instrument display name ('Psychs P1p8 Fu')."""
     return F.regexp_replace(F.lower(trim_ws(name)), r"\s+", "_")

@@ -70,17 +70,22 @@ def subject_cohorts(cells: DataFrame, subjects: DataFrame | None = None) -> Data
     a code, any arm-1 event gives CHR, else any arm-2 event HC, else unknown.
     With ``subjects``, every listed subject gets a row.
     """
-    part = (F.col("variable") == "chrcrit_part") & F.col("value").isin("1", "2")
-    agg = cells.groupBy("subject_id").agg(
-        first_by_visit(part, F.col("value")).alias("part"),
+    events = cells.select("subject_id", "event_name").distinct().groupBy("subject_id").agg(
         F.max(F.when(arm_of("event_name") == 1, 1).otherwise(0)).alias("arm1"),
         F.max(F.when(arm_of("event_name") == 2, 1).otherwise(0)).alias("arm2"))
+    agg = events.join(_cohort_codes(cells), "subject_id", "left")
     cohort = (F.when(F.col("part") == "1", F.lit("CHR")).when(F.col("part") == "2", F.lit("HC"))
               .when(F.col("arm1") == 1, F.lit("CHR")).when(F.col("arm2") == 1, F.lit("HC"))
               .otherwise(F.lit("unknown")))
     return _every_subject(agg, subjects).select("subject_id", cohort.alias("cohort"))
 
 
+def _cohort_codes(cells: DataFrame) -> DataFrame:
+    """The inclusion form's cohort code per subject; the filter reaches the scan of the cells."""
+    coded = cells.where((F.col("variable") == "chrcrit_part") & F.col("value").isin("1", "2"))
+    return coded.groupBy("subject_id").agg(first_by_visit(F.lit(True), F.col("value")).alias("part"))
+
+
 def _every_subject(df: DataFrame, subjects: DataFrame | None) -> DataFrame:
     """Rows of ``df`` for every id of ``subjects`` (left join), or ``df`` as is."""
     if subjects is None:
@@ -95,10 +100,9 @@ def schedule_cohorts(cells: DataFrame, subjects: DataFrame | None = None) -> Dat
     arm of the subject's first event name; else 'chr'.  With ``subjects``,
     every listed subject gets a row (those without cells get 'chr').
     """
-    part = (F.col("variable") == "chrcrit_part") & F.col("value").isin("1", "2")
-    agg = cells.groupBy("subject_id").agg(
-        first_by_visit(part, F.col("value")).alias("part"),
+    events = cells.select("subject_id", "event_name").distinct().groupBy("subject_id").agg(
         first_by_visit(F.lit(True), F.col("event_name")).alias("first_event"))
+    agg = events.join(_cohort_codes(cells), "subject_id", "left")
     cohort = (F.when(F.col("part") == "1", F.lit("chr")).when(F.col("part") == "2", F.lit("hc"))
               .when(arm_of("first_event") == 2, F.lit("hc"))
               .otherwise(F.lit("chr")))
@@ -173,12 +177,13 @@ def subject_profiles(cells: DataFrame, subjects: DataFrame | None = None) -> Dat
             first_by_visit(var == "chrcrit_included", v).alias("inc")]
     for i, a in enumerate(AGE_VARIABLES):
         aggs.append(first_by_visit((var == a) & parse_number(v).isNotNull(), parse_number(v)).alias(f"age{i}"))
-    prof = cells.groupBy("subject_id").agg(*aggs)
+    answers = cells.where(var.isin("chric_consent_date", "chrdemo_sexassigned", "chrcrit_included", *AGE_VARIABLES))
+    prof = _every_subject(answers.groupBy("subject_id").agg(*aggs), cells if subjects is None else subjects)
     age = F.coalesce(*[F.col(f"age{i}") for i in range(len(AGE_VARIABLES))])
     gender = (F.when(F.col("sex") == "1", F.lit("Male")).when(F.col("sex") == "2", F.lit("Female"))
               .when(F.col("sex").isNotNull(), F.lit("Other")))
     included = F.when(F.col("inc") == "1", F.lit(True)).when(F.col("inc") == "0", F.lit(False))
-    return (_every_subject(prof, subjects).join(subject_cohorts(cells, subjects), "subject_id", "left")
+    return (prof.join(subject_cohorts(cells, subjects), "subject_id", "left")
             .select("subject_id", "consent_date", gender.alias("gender"),
                     (age / 12).try_cast("int").alias("age"), "cohort",
                     included.alias("included")))

@@ -38,6 +38,15 @@ def redcap_cells(spark: SparkSession, root: str, columns: list[str] | None = Non
     return read_table(spark, root, "redcap_cells", columns or REDCAP_CELL_COLUMNS)
 
 
+def status_form_cells(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The form system's conversion and study-status forms, exported apart from the visit forms."""
+    return read_table(spark, root, "status_form_cells", columns or REDCAP_CELL_COLUMNS)
+
+
+def document_dumps(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "document_dumps", ["dump_file", "collection", "dump_mdate", "content"])
+
+
 def rpms_cells(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     return read_table(spark, root, "rpms_cells", columns or RPMS_CELL_COLUMNS)
 
