@@ -66,11 +66,23 @@ def parse_dmy(c: Column | str) -> Column:
     return F.when(v.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(v, "dd/MM/yyyy"))
 
 
+def minute_of_day(c: Column | str) -> Column:
+    """Minutes since midnight of an 'H:m' text; null for anything that is no time of day."""
+    v = col_(c)
+    part = lambda i: F.substring_index(v, ":", i).try_cast("int")
+    return F.when(v.rlike(r"^\d{1,2}:\d{1,2}$") & (part(1) < 24) & (part(-1) < 60), part(1) * 60 + part(-1))
+
+
+def at_minute(day: Column, minute: Column) -> Column:
+    """Zone-less timestamp of a date and the minutes since its midnight."""
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), minute)
+
+
 def parse_ymd_hm(c: Column | str) -> Column:
     """Strict 'yyyy-MM-dd HH:mm' timestamp (zone-less)."""
     v = col_(c)
-    return F.when(v.rlike(r"^\d{4}-\d{2}-\d{2} \d{1,2}:\d{1,2}$"),
-                  F.to_timestamp_ntz(F.try_to_timestamp(v, F.lit("yyyy-MM-dd H:m"))))
+    return F.when(v.rlike(r"^\d{4}-\d{2}-\d{2} "),
+                  at_minute(F.try_to_date(F.substring(v, 1, 10), "yyyy-MM-dd"), minute_of_day(F.substr(v, F.lit(12)))))
 
 
 def parse_ymd_or_hm(c: Column | str) -> Column:
@@ -92,6 +104,12 @@ def floor_days(later: Column, earlier: Column) -> Column:
     return F.datediff(later, earlier) - (clock(later) < clock(earlier)).cast("int")
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Seconds between two zone-less timestamps."""
+    clock = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return F.datediff(later, earlier).cast("long") * 86400 + clock(later) - clock(earlier)
+
+
 def signed_day(event: Column, consent: Column) -> Column:
     """Study day counted from consent day 1: days(event - consent) + 1."""
     return floor_days(event, consent) + F.lit(1)

@@ -18,6 +18,7 @@ from formweave.functions.study import DASHBOARD_COLUMNS, SENTINEL_DATES
 from formweave.operators.cells import EXPORT_FORMATS, clean_text, first_entries, parse_form_datetime
 
 MAX_DASHBOARD_DAY = 2000
+INCLUSION_FORM = "inclusionexclusion_criteria_review"
 
 
 def add_study_day(cells: DataFrame, consent: DataFrame) -> DataFrame:
@@ -113,6 +114,50 @@ def render_named_csvs(df: DataFrame, name_col: str, order_cols: list[str],
     return heads.unionByName(body)
 
 
+def form_answers(routed: DataFrame, timelines: DataFrame) -> DataFrame:
+    """Every subject's answers per form and scheduled visit, with the visit's day and the name of its file.
+
+    A variable answered in both arms of a visit keeps arm 1's value.  Answers
+    are cleaned for export and sorted by name; nulls are left out.  A line
+    without a day gets its place in the file.  The inclusion form also tells on
+    every line whether the subject was included, by its first line; without
+    that answer it has no lines.
+    """
+    keys = ["subject_id", "form_name", "visit"]
+    answer = F.struct("variable", clean_text(F.col("value")).alias("value"))
+    lines = (routed.withColumn("visit", visit_of("event_name")).where(visit_ord("visit").isNotNull())
+             .groupBy(*keys, "variable").agg(F.min_by("value", F.struct("event_name", "value")).alias("value"))
+             .groupBy(*keys).agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+             .withColumn("answers", F.filter("answers", lambda a: a["value"].isNotNull()))
+             .join(timelines, keys))
+    file = Window.partitionBy("subject_id", "form_name").orderBy("visit_ord")
+    of_first = lambda name: F.element_at(F.map_from_entries(F.first("answers").over(file)), F.lit(name))
+    excluded = of_first("chrcrit_excluded")
+    included = F.coalesce(of_first("chrcrit_included"), F.when(excluded == "0", F.lit("1")).when(excluded == "1", F.lit("0")))
+    lines = lines.withColumns({"day": F.coalesce("day", F.row_number().over(file)).cast("int"),
+                               "included": F.when(F.col("form_name") == INCLUSION_FORM, included)})
+    flag = F.array(F.struct(F.lit("included_excluded").alias("variable"), F.col("included").alias("value")))
+    answers = F.when(F.col("included").isNull(), F.col("answers")).otherwise(F.sort_array(F.concat("answers", flag)))
+    return lines.where((F.col("form_name") != INCLUSION_FORM) | F.col("included").isNotNull()).select(
+        *keys, "visit_ord", "file_name", "day", answers.alias("answers"))
+
+
+def answer_files(lines: DataFrame) -> DataFrame:
+    """The text lines of one CSV per file name, with a column for every variable answered in it."""
+    names = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.transform("answers", lambda a: a["variable"])))))
+    files = lines.groupBy("file_name").agg(names.alias("names"), F.sort_array(F.collect_list(F.struct(
+        "visit_ord", "day", "subject_id", "visit", "answers"))).alias("rows"))
+    joined = lambda lead, rest: F.concat_ws(",", *lead, F.when(F.size("names") > 0, F.array_join(rest, ",")))
+    header = joined([F.lit(c) for c in [*DASHBOARD_COLUMNS, "visit"]], F.transform("names", csv_field))
+
+    def line(r):
+        values = F.map_from_entries(r["answers"])
+        lead = [F.lit(""), r["day"].cast("string"), F.lit(""), F.lit(""), csv_field(r["subject_id"]), csv_field(r["visit"])]
+        return joined(lead, F.transform("names", lambda n: csv_field(F.try_element_at(values, n))))
+
+    return files.select("file_name", F.posexplode(F.concat(F.array(header), F.transform("rows", line))).alias("line_no", "line"))
+
+
 def shift_dates(cells: DataFrame, offsets: DataFrame, dictionary: DataFrame) -> DataFrame:
     """De-identify cells by shifting every dictionary date field.
 
@@ -238,16 +283,17 @@ def filter_report(profiles: DataFrame, recruitment: DataFrame) -> DataFrame:
                     rec.alias("recruitment_status"))
 
 
-def subject_extract(df: DataFrame, study: str, data_type: str, columns: list[str],
-                    flag_cols: tuple[str, ...] = ()) -> DataFrame:
-    """One named per-subject slice: (file_name, subject_id, day, values...).
+def subject_extract(df: DataFrame, kind: str, order_cols: list[str]) -> DataFrame:
+    """The lines of one CSV per subject with all of its rows, named '<site>-<subject>-form_<kind>-day1to0001.csv'.
 
-    The name follows 'study-subject-type-day1to0001'; flag columns become
-    1/0.
+    Yes-or-no columns become 1 and 0.
     """
-    cols = [F.col(c).cast("int").alias(c) if c in flag_cols else F.col(c).cast("string").alias(c) for c in columns]
-    name = F.concat_ws("-", F.lit(study), F.col("subject_id"), F.lit(data_type), F.lit("day1to0001"))
-    return df.select(name.alias("file_name"), "subject_id", F.lit(1).alias("day"), *cols)
+    flags = {f.name for f in df.schema.fields if f.dataType.simpleString() == "boolean"}
+    name = F.concat(F.concat_ws("-", site_of("subject_id"), F.col("subject_id"), F.lit(f"form_{kind}"), F.lit("day1to0001")), F.lit(".csv"))
+    rows = df.select(name.alias("file_name"), *(F.col(c).cast("int").alias(c) if c in flags else F.col(c) for c in df.columns))
+    order = visit_ord(visit_of(order_cols[0])) if order_cols else F.lit(1)
+    framed = dashboard_frame(rows.withColumn("place", order), "file_name", "place")
+    return render_named_csvs(framed, "file_name", ["place", *order_cols], [c for c in framed.columns if c not in ("file_name", "place")])
 
 
 def catalog_files(listing: DataFrame, name_col: str = "file_name") -> DataFrame:

@@ -3,10 +3,11 @@ de-identified copy, plus the cell-level transforms they are built from."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formweave import sinks
 from formweave.functions.columns import site_of, trim_ws, visit_of
 from formweave.operators import biospecimens as bio_ops
 from formweave.operators import cells as cell_ops
@@ -15,6 +16,7 @@ from formweave.operators import forms as form_ops
 from formweave.operators import status as status_ops
 from formweave.operators import subjects as subject_ops
 from formweave.plans import status as status_plans
+from formweave.plans import study
 from formweave.plans.common import cells, routed_cells
 from formweave.plans.stages import stage
 from formweave.plans.imports import subject_roster
@@ -59,30 +61,29 @@ def _consent(spark, root):
                                      tables.client_status(spark, root))
 
 
+def ordered_timelines(spark: SparkSession, root: str) -> DataFrame:
+    """Form timelines with the position of each visit in the schedule."""
+    return export_ops.form_timelines(routed_cells(spark, root), _consent(spark, root))
+
+
 def form_timelines(spark: SparkSession, root: str) -> DataFrame:
-    return (export_ops.form_timelines(routed_cells(spark, root), _consent(spark, root))
-            .select("subject_id", "form_name", "visit", "day", "file_name"))
+    return ordered_timelines(spark, root).select("subject_id", "form_name", "visit", "day", "file_name")
 
 
-def dashboard_frame(spark: SparkSession, root: str) -> DataFrame:
-    timelines = export_ops.form_timelines(routed_cells(spark, root), _consent(spark, root))
-    framed = export_ops.dashboard_frame(timelines, "file_name", "visit_ord")
-    return framed.select("reftime", "day", "timeofday", "weekday", "subject_id", "form_name", "visit")
+DASHBOARD_FILE_COLUMNS = ["reftime", "day", "timeofday", "weekday", "subject_id", "form_name", "visit"]
 
 
-def write_named_csvs(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Form timelines as one dashboard CSV per file name.
+def dashboard_frame(spark: SparkSession, root: str, keep: list[str] = ()) -> DataFrame:
+    framed = export_ops.dashboard_frame(ordered_timelines(spark, root), "file_name", "visit_ord")
+    return framed.select(*DASHBOARD_FILE_COLUMNS, *keep)
 
-    Returns the rendered files as (file_name, line_no, line) rows, line 0
-    being the header; with ``path`` the files are also written there,
-    replacing earlier output.
-    """
-    timelines = export_ops.form_timelines(routed_cells(spark, root), _consent(spark, root))
-    framed = export_ops.dashboard_frame(timelines, "file_name", "visit_ord")
-    columns = ["reftime", "day", "timeofday", "weekday", "subject_id", "form_name", "visit"]
-    if path is not None:
-        sinks.write_named_csvs(framed, path, "file_name", ["visit_ord"], columns)
-    return export_ops.render_named_csvs(framed, "file_name", ["visit_ord"], columns)
+
+def dashboard_form_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Form answers of both networks per subject, form and visit, with their day and file name."""
+    def build():
+        cells = study.study_cells(spark, root)
+        return export_ops.form_answers(cells, export_ops.form_timelines(cells, _consent(spark, root)))
+    return stage(spark, root, "form_answers", build)
 
 
 def date_shifted_export(spark: SparkSession, root: str) -> DataFrame:
@@ -191,31 +192,21 @@ def filter_report(spark: SparkSession, root: str) -> DataFrame:
                                     status_plans.recruitment_status_v2(spark, root))
 
 
-def subject_extracts(spark: SparkSession, root: str, study: str = "formweave") -> DataFrame:
-    """Per-subject named slices of the status, blood and cognition tables."""
+def subject_extract_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The text lines of each subject's own files: status, blood and cognition tables, one CSV per table and subject.
+
+    A file holds all of the subject's rows of its table with all columns, in
+    the dashboard's layout; one-row tables are on day 1.
+    """
     from formweave.plans import cognition as cognition_plans
-    rec = status_plans.recruitment_status_v2(spark, root)
-    withdrawal = status_plans.withdrawal_status(spark, root)
-    conv = status_plans.all_conversions(spark, root)
-    blood = (cognition_plans.blood_freeze_metrics(spark, root)
-             .groupBy("subject_id").agg(F.count(F.lit(1)).alias("blood_draws"),
-                                        F.max("draw_date").alias("last_draw_date")))
-    cog = cognition_plans.cognitive_availability(spark, root)
-    parts = [
-        export_ops.subject_extract(rec, study, "recruitment_status", ["recruitment_status", "recruitment_status_v2"]),
-        export_ops.subject_extract(withdrawal, study, "withdrawal_status", ["withdrawal_status", "removed_event"]),
-        export_ops.subject_extract(conv, study, "conversion_status", ["converted", "converted_visit"],
-                                   flag_cols=("converted",)),
-        export_ops.subject_extract(blood, study, "blood_metrics", ["blood_draws", "last_draw_date"]),
-        export_ops.subject_extract(cog, study, "cognitive_summary", ["summary"]),
-    ]
-    stacked = [p.select("file_name", "subject_id", "day",
-                        F.to_json(F.struct(*[c for c in p.columns if c not in ("file_name", "subject_id", "day")]))
-                        .alias("values")) for p in parts]
-    out = stacked[0]
-    for p in stacked[1:]:
-        out = out.unionByName(p)
-    return out
+    tables_ = {
+        "recruitmentStatus": (status_plans.recruitment_status_v2(spark, root).drop("completed_baseline_forms"), []),
+        "withdrawalStatus": (status_plans.withdrawal_status(spark, root), []),
+        "conversionStatus": (status_plans.all_conversions(spark, root), []),
+        "bloodMetrics": (cognition_plans.blood_freeze_metrics(spark, root), ["event_name"]),
+        "cognitiveSummary": (cognition_plans.cognitive_summary(spark, root), ["visit"]),
+    }
+    return reduce(DataFrame.unionByName, (export_ops.subject_extract(table, kind, order) for kind, (table, order) in tables_.items()))
 
 
 def catalog_files(spark: SparkSession, root: str) -> DataFrame:

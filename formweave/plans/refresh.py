@@ -1,10 +1,9 @@
 """Restartable daily import of the form system.
 
-Only subjects whose exports changed since the stored run are rebuilt; the
-rebuilt rows replace all of that subject's stored rows, and unchanged
-subjects keep their stored rows untouched.  The refreshed table goes to a
-new location, so the stored version is never modified: rerunning after a
-stop produces the same table, and rerunning with no new exports reloads
+Only subjects whose exports changed since the stored run are rebuilt.  Their
+new rows replace all of their stored ones, and only the parts of the table that
+hold them are written again.  A stopped run leaves the stored version valid:
+rerunning produces the same table, and rerunning with no new exports reloads
 nothing.
 """
 
@@ -17,29 +16,26 @@ from formweave import sinks
 from formweave.operators import forms as form_ops
 from formweave.plans.imports import forms_from_raw
 from formweave.sources import tables
+from formweave.subject_table import SubjectTable
 
 
-def refresh_changed_subjects(spark: SparkSession, root: str, stored_path: str, out_path: str,
+def refresh_changed_subjects(spark: SparkSession, root: str, table: SubjectTable,
                              force: bool = False, with_payload: bool = True) -> DataFrame:
-    """Rebuild the forms of changed subjects and write the refreshed table.
+    """Bring the stored forms ``table`` up to date with the current exports.
 
-    ``stored_path`` holds the forms table of the previous run; the refreshed
-    table is written to ``out_path`` (which must differ).  Returns one row
-    per subject of the current exports: its newest ``source_mdate`` and
-    whether it was reloaded.
+    Returns one row per subject of the exports: its newest ``source_mdate`` and
+    whether it was reloaded.  A table without a version gets every subject.
 
     Only the raw cells of changed subjects reach the form aggregation: the
     subject filter is a semi-join applied before any grouping, so a day with
     few changed subjects costs a scan of the exports, not a full rebuild.
     """
-    if stored_path.rstrip("/") == out_path.rstrip("/"):
-        raise ValueError("the refreshed table must be written to a new location")
     raw = tables.redcap_cells(spark, root, ["subject_id", "redcap_event_name", "variable",
                                             "raw_value", "source_mdate"])
-    stored = spark.read.parquet(stored_path)
+    stored = table.read("subject_id string, source_mdate timestamp_ntz")
     status = sinks.changed_subjects(form_ops.subject_mdates(raw), stored, force)
     changed = status.where(F.col("reloaded")).select("subject_id")
     rebuilt = forms_from_raw(raw.join(changed, "subject_id", "left_semi"),
                              tables.dictionary(spark, root), with_payload)
-    sinks.write_table(sinks.replace_subjects(stored, rebuilt, changed), out_path)
+    table.replace(rebuilt, changed)
     return status

@@ -11,8 +11,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formweave import sinks
+from formweave.operators import exports as export_ops
 from formweave.plans import cognition, exports, imports
 from formweave.session import checkpoint_dir
 
@@ -26,7 +28,7 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/formweave-tables/{uuid.uuid4().hex}/{name}"
 
 
-def _store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     path = new_location(spark, name)
     sinks.write_table(df, path, mode="error", partition_by=partition_by)
     return spark.read.parquet(path)
@@ -34,54 +36,77 @@ def _store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str
 
 def redcap_forms(spark: SparkSession, root: str) -> DataFrame:
     """The forms table with its payload maps; returned without the maps."""
-    return _store(spark, imports.forms_table(spark, root), "forms").drop("form_data")
+    return store(spark, imports.forms_table(spark, root), "forms").drop("form_data")
 
 
 def rpms_forms(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, imports.import_rpms_forms(spark, root), "rpms_forms")
+    return store(spark, imports.import_rpms_forms(spark, root), "rpms_forms")
 
 
 def cognitive_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The sessions table with its payload maps; returned without the maps."""
-    return _store(spark, cognition.cognitive_session_table(spark, root), "cognitive_sessions").select(
+    return store(spark, cognition.cognitive_session_table(spark, root), "cognitive_sessions").select(
         "subject_id", "session_pos", "session_date", "battery", "n_fields")
 
 
 def client_status(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, imports.import_client_status(spark, root), "client_status")
+    return store(spark, imports.import_client_status(spark, root), "client_status")
 
 
 def dictionary(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, imports.import_dictionary(spark, root), "dictionary")
+    return store(spark, imports.import_dictionary(spark, root), "dictionary")
 
 
 def form_qc(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, imports.import_form_qc(spark, root), "form_qc")
+    return store(spark, imports.import_form_qc(spark, root), "form_qc")
 
 
 def outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, imports.import_outcomes(spark, root), "outcomes")
+    return store(spark, imports.import_outcomes(spark, root), "outcomes")
 
 
 def sites(spark: SparkSession, root: str) -> DataFrame:
-    stored = _store(spark, imports.load_sites(spark, root), "sites")
-    _store(spark, stored.select("network").distinct(), "networks")
+    stored = store(spark, imports.load_sites(spark, root), "sites")
+    store(spark, stored.select("network").distinct(), "networks")
     return stored
 
 
 def subjects(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, imports.register_subjects(spark, root), "subjects")
+    return store(spark, imports.register_subjects(spark, root), "subjects")
 
 
 def date_shifted_cells(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, exports.date_shifted_export(spark, root), "date_shifted")
+    return store(spark, exports.date_shifted_export(spark, root), "date_shifted")
 
 
 def consolidated_cognition(spark: SparkSession, root: str) -> DataFrame:
     """One folder of rows per network, battery and visit."""
-    return _store(spark, cognition.consolidated_cognition(spark, root), "cognition", ["network", "battery", "visit"])
+    return store(spark, cognition.consolidated_cognition(spark, root), "cognition", ["network", "battery", "visit"])
 
 
-def dashboard_files(spark: SparkSession, root: str) -> DataFrame:
-    """The dashboard CSVs, one per file name; returned as rendered lines."""
-    return exports.write_named_csvs(spark, root, new_location(spark, "dashboard"))
+def dashboard_files(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Form timelines as dashboard CSVs, one per subject and form; returns the manifest of the files."""
+    frame = exports.dashboard_frame(spark, root, keep=["file_name", "visit_ord"])
+    return sinks.write_named_csvs(frame, path or new_location(spark, "dashboard"), "file_name", ["visit_ord"],
+                                  exports.DASHBOARD_FILE_COLUMNS)
+
+
+def form_timelines(spark: SparkSession, root: str) -> DataFrame:
+    """Study days per subject, form and visit, also written as one CSV per subject and form."""
+    timelines = store(spark, exports.ordered_timelines(spark, root), "timelines")
+    columns = ["subject_id", "form_name", "visit", "day"]
+    sinks.write_named_csvs(timelines, new_location(spark, "timeline_files"), "file_name", ["visit_ord"], columns)
+    return timelines.select(*columns, "file_name")
+
+
+def subject_extracts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Each subject's status, blood and cognition rows as files; returns their manifest."""
+    return sinks.write_named_files(exports.subject_extract_lines(spark, root), path or new_location(spark, "extracts"))
+
+
+def dashboard_form_files(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every subject's form answers, also written as one CSV per subject and form below ``path``."""
+    lines = exports.dashboard_form_answers(spark, root)
+    files = export_ops.answer_files(lines).withColumn("file_name", F.concat("file_name", F.lit(".csv")))
+    sinks.write_named_files(files, path or new_location(spark, "form_files"))
+    return lines.drop("visit_ord")

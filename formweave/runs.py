@@ -29,13 +29,12 @@ from pyspark.sql import functions as F
 from formweave import sinks
 from formweave.functions.columns import visit_of
 from formweave.functions.study import VISITS
-from formweave.plans import cognition, exports, imports, medication, status
-from formweave.plans.common import cells
+from formweave.plans import audit, cognition, exports, imports, medication, refresh, status, stored, study
+from formweave.subject_table import SubjectTable
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 IMPORT_TABLES: dict[str, Job] = {
-    "forms": imports.forms_table,
     "rpms_forms": imports.import_rpms_forms,
     "subjects": imports.register_subjects,
     "entry_status": imports.import_entry_status,
@@ -50,6 +49,12 @@ IMPORT_TABLES: dict[str, Job] = {
 }
 
 COMPUTE_TABLES: dict[str, Job] = {
+    "study_status": study.study_status,
+    "attrition": study.attrition_report,
+    "conversion_survival": study.conversion_survival,
+    "overdue_visits": study.overdue_visits,
+    "dictionary_violations": audit.dictionary_violations,
+    "outcome_change": audit.outcome_change,
     "recruitment_status": status.recruitment_status_v2,
     "removal_events": status.removal_events,
     "conversion_status": status.conversion_status,
@@ -77,6 +82,8 @@ def _write_all(spark: SparkSession, root: str, out: str, jobs: dict[str, Job]) -
 
 
 def import_all(spark: SparkSession, root: str, out: str) -> None:
+    """Write the imported tables under ``out``; of the forms, only those of changed subjects."""
+    refresh.refresh_changed_subjects(spark, root, SubjectTable(spark, f"{out.rstrip('/')}/forms"))
     _write_all(spark, root, out, IMPORT_TABLES)
 
 
@@ -90,7 +97,8 @@ def publish_all(spark: SparkSession, root: str, out: str, networks: list[str] =
 
     ``combined/network=<n>/visit=<v>``: CSV with header, one wide row per
     subject.  ``date_shifted``: the de-identified cells as Parquet,
-    partitioned by network and visit.  ``dashboard``: one CSV per file name.
+    partitioned by network and visit.  ``forms``: one CSV per subject and form.
+    ``subjects``: each subject's status, blood and cognition rows.
     """
     out = out.rstrip("/")
     for network in networks:
@@ -103,8 +111,8 @@ def publish_all(spark: SparkSession, root: str, out: str, networks: list[str] =
                .join(roster, "subject_id", "inner")
                .withColumn("visit", visit_of("event_name")))
     sinks.write_table(shifted, f"{out}/date_shifted", partition_by=["network", "visit"])
-    exports.write_named_csvs(spark, root, f"{out}/dashboard")
-
+    stored.dashboard_form_files(spark, root, f"{out}/forms")
+    stored.subject_extracts(spark, root, f"{out}/subjects")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -5,14 +5,15 @@ reloads only subjects whose exports changed: ``changed_subjects`` compares
 each subject's newest export time with the newest one stored, and
 ``replace_subjects`` swaps in every row of a changed subject, so forms that
 were deleted at the source disappear, while unchanged subjects keep their
-stored rows as they are.  A refreshed table is always written to a new
-location: Spark cannot overwrite a path it is reading, and the old version
-stays intact until the new one is complete, so a stopped run can simply be
-started again.
+stored rows as they are (``formweave.subject_table`` stores the result).
 """
 
 from __future__ import annotations
 
+import uuid
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,20 +58,62 @@ def replace_subjects(stored: DataFrame, rebuilt: DataFrame, changed: DataFrame)
 
 
 def write_named_csvs(df: DataFrame, path: str, name_col: str, order_cols: list[str],
-                     columns: list[str] | None = None) -> None:
-    """Write one CSV with a header per value of ``name_col`` under ``path``.
+                     columns: list[str] | None = None) -> DataFrame:
+    """Write one ordered CSV with a header per value of ``name_col``; returns the manifest of the files."""
+    lines = render_named_csvs(df, name_col, order_cols, columns)
+    return write_named_files(lines.withColumn("file_name", F.concat("file_name", F.lit(".csv"))), path)
+
+
+def _location(spark, path: str) -> str:
+    """The path with its file system, so that tasks open the same place as the driver."""
+    context = spark.sparkContext
+    where = context._jvm.org.apache.hadoop.fs.Path(path)
+    return str(where.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(where).toString())
+
+
+def _open_folder(location: str):
+    """Arrow's file system and path for a qualified location."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + location[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
+def write_named_files(lines: DataFrame, path: str) -> DataFrame:
+    """Write the text lines (file_name, line_no, line) of many files, replacing what ``path`` held.
+
+    Tasks write the files themselves, one after the other, in the order of
+    their lines; no file is held in memory.  A file gets its name when it is
+    complete, so a repeated task leaves no half-written file.  A run that stops
+    halfway leaves some of the files; running it again replaces them.
 
-    Each file is a folder ``<name_col>=<name>`` with one ordered part file:
-    all lines of a name go to one task.  Earlier output under ``path`` is
-    replaced.  A run that stops halfway can leave some of the files; running
-    it again replaces them.
+    Returns the manifest, also kept in ``path``/_manifest: file_name, n_lines, n_bytes.
     """
-    rendered = render_named_csvs(df, name_col, order_cols, columns)
-    # A fixed number of tasks: few bytes, but many files to open.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rendered.repartition(tasks, "file_name")
-     .sortWithinPartitions("file_name", "line_no")
-     .select(F.col("file_name").alias(name_col), "line")
-     # Tasks move their own files into place; one by one on the driver, thousands of small files take minutes.
-     .write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-     .partitionBy(name_col).text(path))
+    spark = lines.sparkSession
+    spark.createDataFrame([], "value string").write.mode("overwrite").text(path)
+    location = _location(spark, path)
+
+    def write(batches):
+        system, folder = _open_folder(location)
+        name, out, count, part = None, None, 0, f".{uuid.uuid4().hex}"
+
+        def finish():
+            size = out.tell()
+            out.close()
+            system.move(f"{folder}/{part}", f"{folder}/{name}")
+            return pa.RecordBatch.from_pylist([{"file_name": name, "n_lines": count, "n_bytes": size}])
+
+        for batch in batches:
+            for file_name, line in zip(batch.column("file_name").to_pylist(), batch.column("line").to_pylist()):
+                if file_name != name:
+                    if out is not None:
+                        yield finish()
+                    name, out, count = file_name, system.open_output_stream(f"{folder}/{part}"), 0
+                out.write(line.encode() + b"\n")
+                count += 1
+        if out is not None:
+            yield finish()
+
+    written = (lines.select("file_name", "line_no", "line").repartition("file_name").sortWithinPartitions("file_name", "line_no")
+               .mapInArrow(write, "file_name string, n_lines long, n_bytes long"))
+    written.write.parquet(f"{path}/_manifest")
+    return spark.read.parquet(f"{path}/_manifest")

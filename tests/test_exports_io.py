@@ -3,7 +3,6 @@
 All inputs are built here; subject ids and values are made up for the tests.
 """
 
-import glob
 import json
 import os
 import tempfile
@@ -58,15 +57,12 @@ def test_write_named_csvs_orders_rows_under_one_header(spark):
     sinks.write_named_csvs(df.where("file_name = 'f1'"), out, "file_name", ["pos"], ["subject_id", "note"])
 
     def read(name):
-        lines = []
-        for part in sorted(glob.glob(os.path.join(out, f"file_name={name}", "part-*"))):
-            with open(part, encoding="utf-8") as f:
-                lines.extend(f.read().splitlines())
-        return lines
+        with open(os.path.join(out, f"{name}.csv"), encoding="utf-8") as f:
+            return f.read().splitlines()
 
     assert read("f1") == ["subject_id,note", "a,\"x,y\"", "b,", ",z"]
     # The second write replaced earlier output.
-    assert not os.path.exists(os.path.join(out, "file_name=f2"))
+    assert not os.path.exists(os.path.join(out, "f2.csv"))
 
 
 def test_wide_visit_table_matches_brute_force(spark):

@@ -52,8 +52,8 @@ def test_entry_status_visits_cover_other_studies_and_both_consents(spark):
 def test_each_named_csv_is_one_file_with_one_header(spark, tmp_path):
     rows = spark.range(4000).select((F.col("id") % 7).cast("string").alias("name"), F.col("id").alias("line"))
     sinks.write_named_csvs(rows.repartition(16), str(tmp_path / "csv"), "name", ["line"])
-    folders = list((tmp_path / "csv").glob("name=*"))
-    assert len(folders) == 7
-    for folder in folders:
-        files = list(folder.glob("part-*"))
-        assert len(files) == 1 and files[0].read_text().splitlines().count("name,line") <= 1
+    files = list((tmp_path / "csv").glob("*.csv"))
+    assert len(files) == 7
+    for file in files:
+        lines = file.read_text().splitlines()
+        assert lines[0] == "line" and list(map(int, lines[1:])) == sorted(n for n in range(4000) if str(n % 7) == file.stem)

@@ -18,6 +18,7 @@ from formweave import sinks
 from formweave.plans import refresh
 from formweave.plans.imports import forms_from_raw
 from formweave.streaming import forms as stream_forms
+from formweave.subject_table import SubjectTable
 
 RAW_SCHEMA = ("subject_id string, source_file string, source_mdate timestamp_ntz, record_pos int, "
               "redcap_event_name string, variable string, raw_value string")
@@ -89,20 +90,48 @@ def test_changed_subjects_and_replacement(spark):
 def test_refresh_equals_full_reload_and_is_idempotent(spark, data_root, folder):
     raw = spark.read.parquet(f"{data_root}/redcap_cells.parquet")
     dictionary = spark.read.parquet(f"{data_root}/dictionary.parquet")
-    sinks.write_table(forms_from_raw(raw.where(F.col("source_mdate") <= F.lit(DAY1)), dictionary),
-                      f"{folder}/v0")
-    status = refresh.refresh_changed_subjects(spark, data_root, f"{folder}/v0", f"{folder}/v1")
+    table = SubjectTable(spark, f"{folder}/forms")
+    earlier = forms_from_raw(raw.where(F.col("source_mdate") <= F.lit(DAY1)), dictionary)
+    table.replace(earlier, earlier)
+    before = table.folders()
+    status = refresh.refresh_changed_subjects(spark, data_root, table)
     assert _rows(status, ["subject_id", "reloaded"]) == [("XX001", True), ("XX002", False), ("XX003", True)]
     full = forms_from_raw(raw, dictionary)
-    refreshed = spark.read.parquet(f"{folder}/v1")
+    refreshed = table.read()
     assert _rows(refreshed, FORM_COLS) == _rows(full, FORM_COLS)
     # A blank in XX001's later export does not erase the earlier note.
     assert ("XX001", "form_b") in {(r[0], r[1]) for r in _rows(refreshed, FORM_COLS)}
-    again = refresh.refresh_changed_subjects(spark, data_root, f"{folder}/v1", f"{folder}/v2")
+    # The part that holds the unchanged subject was not written again.
+    assert len(before) == 2 and len(set(before.values()) & set(table.folders().values())) == 1
+    now = table.folders()
+    again = refresh.refresh_changed_subjects(spark, data_root, table)
     assert not any(r["reloaded"] for r in again.collect())
-    assert _rows(spark.read.parquet(f"{folder}/v2"), FORM_COLS) == _rows(refreshed, FORM_COLS)
-    with pytest.raises(ValueError):
-        refresh.refresh_changed_subjects(spark, data_root, f"{folder}/v1", f"{folder}/v1")
+    assert table.folders() == now and _rows(table.read(), FORM_COLS) == _rows(refreshed, FORM_COLS)
+
+
+def test_first_refresh_loads_everyone(spark, data_root, folder):
+    table = SubjectTable(spark, f"{folder}/new", buckets=2)
+    assert all(r.reloaded for r in refresh.refresh_changed_subjects(spark, data_root, table).collect())
+    assert {r[0] for r in _rows(table.read(), ["subject_id"])} == {"XX001", "XX002", "XX003"}
+
+
+def test_stopped_replacement_leaves_the_last_version(spark, folder):
+    schema = "subject_id string, n int"
+    table = SubjectTable(spark, f"{folder}/t", buckets=4)
+    rows = spark.createDataFrame([(f"S{i}", i) for i in range(20)], schema)
+    table.replace(rows, rows)
+    want = _rows(table.read(), ["subject_id", "n"])
+    fails = rows.withColumn("n", F.when(F.col("n") == 7, F.raise_error(F.lit("stopped"))).otherwise(F.lit(0)).cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(fails, rows)
+    # A version whose list was not written to its end doesn't count either.
+    os.makedirs(f"{folder}/t/versions/00000002")
+    assert _rows(table.read(), ["subject_id", "n"]) == want
+    gone = rows.where("n < 19")
+    table.replace(rows.where("n < 0"), gone)
+    assert _rows(table.read(), ["subject_id", "n"]) == [("S19", 19)]
+    table.replace(rows.where("n < 0"), rows)
+    assert table.read(schema).count() == 0
 
 
 def _write_files(rows, folder, names):
