@@ -3,7 +3,8 @@
 The current cells, the per-form status grid, visit anchor dates and the
 subject status tables feed dozens of jobs.  Left lazy, every job would
 rebuild them from the raw exports, once per place they are used; instead
-each is built once per session and data folder and then read.
+each is built once per session and state of the data folder and then read; new
+or changed input tables lead to new stages.
 
 When the session names a shared checkpoint folder (``spark.checkpoint.dir``)
 a stage is written there as Parquet and read back: that cuts the lineage,
@@ -29,7 +30,7 @@ _WRITTEN: dict[str, list[str]] = {}
 def stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The stage ``name`` of the tables under ``root``, built on first use."""
     app = spark.sparkContext.applicationId
-    key = (app, root.rstrip("/"), name)
+    key = (app, f"{root.rstrip('/')}@{_state(spark, root)}", name)
     df = _BUILT.get(key)
     if df is None:
         df = _materialise(spark, build(), app, key[1], name)
@@ -37,6 +38,15 @@ def stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFra
     return df
 
 
+def _state(spark: SparkSession, root: str) -> str:
+    """A digest of the names, times and sizes of the tables in the folder."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(path)
+    listing = sorted((f.getPath().getName(), f.getModificationTime(), f.getLen()) for f in found)
+    return hashlib.sha1(repr(listing).encode()).hexdigest()[:12]
+
+
 def _materialise(spark: SparkSession, df: DataFrame, app: str, root: str, name: str) -> DataFrame:
     base = checkpoint_dir(spark)
     if base:

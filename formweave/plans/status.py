@@ -121,11 +121,6 @@ def latest_visit_by_evidence(spark: SparkSession, root: str) -> DataFrame:
     return visit_ops.latest_visit_by_evidence(routed_cells(spark, root), _subjects(spark, root))
 
 
-def valid_baseline_forms(spark: SparkSession, root: str) -> DataFrame:
-    return (status_ops.valid_baseline(_form_status(spark, root))
-            .select("subject_id", "completed_baseline_forms", "valid_baseline"))
-
-
 def anchor_dates(spark: SparkSession, root: str) -> DataFrame:
     """Each subject's dated visits (the anchors of nearest-visit lookups)."""
     return stage(spark, root, "visit_anchor_dates",

@@ -17,6 +17,8 @@ from formweave import sinks
 from formweave.operators import exports as export_ops
 from formweave.plans import cognition, exports, imports
 from formweave.session import checkpoint_dir
+from formweave.sources import documents, tables
+from formweave.subject_table import SubjectTable
 
 
 def new_location(spark: SparkSession, name: str) -> str:
@@ -110,3 +112,25 @@ def dashboard_form_files(spark: SparkSession, root: str, path: str | None = None
     files = export_ops.answer_files(lines).withColumn("file_name", F.concat("file_name", F.lit(".csv")))
     sinks.write_named_files(files, path or new_location(spark, "form_files"))
     return lines.drop("visit_ord")
+
+
+def document_archive(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Restore the form and cognition documents of an earlier document store as rows.
+
+    The rows of reloaded subjects are replaced in one table per collection
+    below ``path``; files that can't be read are listed in a rejects table of
+    this run.  Cognition of subjects outside the roster is left out.
+    """
+    path = path or new_location(spark, "documents")
+    dumps = store(spark, documents.check_dumps(tables.document_dumps(spark, root)), "checked_dumps")
+    store(spark, dumps.where("cause is not null").select("dump_file", "cause"), "rejected_dumps")
+    rows = documents.archived_answers(documents.newest_dumps(dumps.where("cause is null")))
+    known = imports.subject_roster(spark, root)
+    parts = {"forms": rows.where("collection = 'forms'"),
+             "cognition": rows.where("collection = 'cognition'").join(known, "subject_id", "left_semi")}
+    restored = []
+    for name, part in parts.items():
+        table = SubjectTable(spark, f"{path}/{name}")
+        table.replace(part, dumps.where((F.col("collection") == name) & F.col("cause").isNull()))
+        restored.append(table.read(part.schema))
+    return restored[0].unionByName(restored[1])

@@ -175,3 +175,12 @@ def test_stream_matches_batch_in_any_order_and_after_restart(spark, data_root, f
     assert cells[("XX001", "a_date")] == "2023-01-02"
     assert cells[("XX001", "b_note")] == "text"
     assert cells[("XX003", "a_score")] == "2"
+
+
+def test_changed_inputs_lead_to_new_stages(spark, data_root):
+    from formweave.plans.common import cells
+    before = cells(spark, data_root).count()
+    assert cells(spark, data_root).count() == before
+    more = spark.createDataFrame([("XX004", "XX004.json", DAY3, 0, "month_1_arm_1", "a_score", "1")], RAW_SCHEMA)
+    more.write.mode("append").parquet(f"{data_root}/redcap_cells.parquet")
+    assert cells(spark, data_root).count() == before + 1
