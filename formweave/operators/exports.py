@@ -8,6 +8,8 @@ that one file, which a single subject's form or extract bounds.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -233,7 +235,9 @@ def wide_visit_table(cells: DataFrame, variables: list[str]) -> DataFrame:
     variable), then one JSON object per subject, parsed with an explicit
     schema of the caller's variables.  That costs time linear in the width
     of a row, where a string pivot would evaluate every row against every
-    column.  Variables missing from ``variables`` are dropped.
+    column.  Variables missing from ``variables`` are dropped.  Of names that
+    differ only in case, the later ones get their number as a suffix ('Var',
+    'var__2'), since columns are found by name in any case.
     """
     firsts = (cells.where(F.col("value").isNotNull())
               .groupBy("subject_id", "variable")
@@ -242,7 +246,17 @@ def wide_visit_table(cells: DataFrame, variables: list[str]) -> DataFrame:
             .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("variable", "value")))).alias("j")))
     schema = StructType([StructField(v, StringType()) for v in variables])
     parsed = rows.select("subject_id", F.from_json("j", schema).alias("w"))
-    return parsed.select("subject_id", *[F.col("w").getField(v).alias(v) for v in variables])
+    return parsed.select("subject_id", F.inline(F.array("w")).alias(*column_names(variables))) if variables else parsed.select("subject_id")
+
+
+def column_names(variables: list[str]) -> list[str]:
+    """The variables' names, numbered from the second on where they differ only in case."""
+    seen, names = Counter(), []
+    for variable in variables:
+        seen[variable.lower()] += 1
+        count = seen[variable.lower()]
+        names.append(variable if count == 1 else f"{variable}__{count}")
+    return names
 
 
 def status_chart_table(tables: list[DataFrame], exempt: list[str], recruited_col: str = "recruitment_status_v2",

@@ -131,6 +131,19 @@ def export_cells(spark: SparkSession, root: str) -> DataFrame:
     return stage(spark, root, "export_cells", build)
 
 
+def visit_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The export cells of every network and visit, as exported (``raw``) and rendered for publishing (``value``).
+
+    Built once and divided by network and visit, so that each published table
+    reads only its own part.
+    """
+    def build():
+        networks = subject_roster(spark, root).select("subject_id", "network")
+        placed = export_cells(spark, root).withColumns({"visit": visit_of("event_name"), "raw": F.col("value")}).join(networks, "subject_id")
+        return export_ops.format_and_clean(placed, tables.dictionary(spark, root))
+    return stage(spark, root, "visit_cells", build, ("network", "visit"))
+
+
 def combined_visit_export(spark: SparkSession, root: str, network: str = "Pronet",
                           visit: str = "baseline") -> DataFrame:
     """One wide, formatted and cleaned row per subject of a network's visit.
@@ -141,20 +154,15 @@ def combined_visit_export(spark: SparkSession, root: str, network: str = "Pronet
     over names, bounded by the dictionary), so no pass over the wide table
     is needed.
     """
-    d = tables.dictionary(spark, root)
-    roster = subject_roster(spark, root, network=network).select("subject_id")
-    c = export_cells(spark, root)
-    visit_cells = (c.where(visit_of("event_name") == visit).join(roster, "subject_id", "left_semi"))
-    rendered = export_ops.format_and_clean(visit_cells, d)
-    variables = sorted(r[0] for r in rendered.where(F.col("value").isNotNull())
-                       .select("variable").distinct().collect())
-    wide = export_ops.wide_visit_table(rendered, variables)
+    at_visit = visit_cells(spark, root).where((F.col("network") == network) & (F.col("visit") == visit))
+    variables = sorted(r[0] for r in at_visit.where(F.col("value").isNotNull()).select("variable").distinct().collect())
+    wide = export_ops.wide_visit_table(at_visit, variables)
     extras = []
     if visit in bio_ops.BLOOD_VISITS:
-        at_visit = c.where(visit_of("event_name") == visit)
-        extras = [bio_ops.fasting_time(at_visit).groupBy("subject_id")
+        raw = at_visit.select("subject_id", "event_name", "variable", F.col("raw").alias("value"))
+        extras = [bio_ops.fasting_time(raw).groupBy("subject_id")
                   .agg(F.first("fasting_time").alias("fasting_time")),
-                  bio_ops.vial_counts(at_visit).groupBy("subject_id")
+                  bio_ops.vial_counts(raw).groupBy("subject_id")
                   .agg(F.first("blood_vials").alias("blood_vials"),
                        F.first("saliva_vials").alias("saliva_vials"))]
     out = export_ops.attach_status(wide, extras + status_columns(spark, root), visit)

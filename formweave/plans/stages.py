@@ -20,20 +20,28 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formweave.session import checkpoint_dir
 
+# Most tasks that write one part of a partitioned stage, so that a large part isn't left to one.
+PART_SPLITS = 8
+
 _BUILT: dict[tuple[str, str, str], DataFrame] = {}
 _WRITTEN: dict[str, list[str]] = {}
 
 
-def stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The stage ``name`` of the tables under ``root``, built on first use."""
+def stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame],
+          partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """The stage ``name`` of the tables under ``root``, built on first use.
+
+    Readers that filter on ``partition_by`` columns read only their part.
+    """
     app = spark.sparkContext.applicationId
     key = (app, f"{root.rstrip('/')}@{_state(spark, root)}", name)
     df = _BUILT.get(key)
     if df is None:
-        df = _materialise(spark, build(), app, key[1], name)
+        df = _materialise(spark, build(), app, key[1], name, partition_by)
         _BUILT[key] = df
     return df
 
@@ -47,12 +55,14 @@ def _state(spark: SparkSession, root: str) -> str:
     return hashlib.sha1(repr(listing).encode()).hexdigest()[:12]
 
 
-def _materialise(spark: SparkSession, df: DataFrame, app: str, root: str, name: str) -> DataFrame:
+def _materialise(spark: SparkSession, df: DataFrame, app: str, root: str, name: str, partition_by: tuple[str, ...]) -> DataFrame:
     base = checkpoint_dir(spark)
     if base:
         tag = hashlib.sha1(root.encode()).hexdigest()[:12]
         path = f"{base.rstrip('/')}/formweave-stages/{app}/{tag}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        if partition_by:
+            df = df.repartition(*partition_by, F.pmod(F.hash("subject_id"), F.lit(PART_SPLITS)))
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         _WRITTEN.setdefault(app, []).append(path)
         return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -81,3 +81,20 @@ def test_wide_visit_table_matches_brute_force(spark):
     assert got == want
     assert wide_visit_table(cells, variables).columns == ["subject_id", *variables]
     assert wide_visit_table(cells.where(F.lit(False)), variables).count() == 0
+
+
+def test_names_that_differ_in_case_keep_their_values(spark):
+    cells = spark.createDataFrame([("S1", "e", "Var", "a"), ("S1", "e", "var", "b"), ("S2", "e", "var", "c")],
+                                  "subject_id string, event_name string, variable string, value string")
+    wide = wide_visit_table(cells, ["Var", "var"])
+    assert wide.columns == ["subject_id", "Var", "var__2"]
+    assert {tuple(r) for r in wide.collect()} == {("S1", "a", "b"), ("S2", None, "c")}
+
+
+def test_each_published_table_reads_its_own_part(spark, sf_small):
+    from formweave.plans import exports
+    wide = exports.combined_visit_export(spark, sf_small, network="Prescient", visit="month_2")
+    plan = wide._jdf.queryExecution().toString()
+    assert wide.count() > 0
+    if spark.conf.get("spark.checkpoint.dir", None):
+        assert "PartitionFilters: [isnotnull(network" in plan and "(visit" in plan
