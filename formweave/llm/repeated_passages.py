@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formweave.llm.storage import Tables
@@ -40,6 +40,7 @@ POSITION_BITS = np.uint64(20)
 SORTED_AT_ONCE = 50_000
 # An anchor with more different pieces than this is compared window by window instead.
 MOST_PIECES = 200_000
+PASSES = 3
 LAST_ID = 2**63 - 1
 
 _BYTE_CODES = np.random.default_rng(20240611).integers(1, 2**63, 256, dtype=np.uint64)
@@ -61,38 +62,57 @@ def without_repeats(spark: SparkSession, docs: DataFrame, most_pieces: int = MOS
     repeated = tables.keep(anchors.groupBy("anchor").agg(F.min("row").alias("low"), F.max("row").alias("high"))
                            .where("low < high").select("anchor"))
     tables.release_shuffles()
-    places = tables.keep(anchors.join(repeated, "anchor", "left_semi"))
+    places = tables.keep(anchors.join(repeated, "anchor", "left_semi").select("row", "place"))
     tables.drop(anchors, repeated)
     tables.release_shuffles()
     pieces = tables.keep(_cut(places, texts))
     tables.drop(places)
     tables.release_shuffles()
-    different = pieces.groupBy("piece", "left_key", "right_key", "anchor", "offset").agg(
-        F.min("doc").alias("low"), F.max("doc").alias("high"))
-    found = tables.keep(different.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        lambda batches: _shared(batches, most_pieces),
-        "left_key long, right_key long, start int, end int, first long, window binary"))
-    tables.release_shuffles()
-    windows = found.where("window is not null")
+    found = [_repeats(tables, pieces, number, most_pieces) for number in range(PASSES)]
+    spans = found[0]
+    for more in found[1:]:
+        spans = spans.unionByName(more)
+    windows = spans.where("window is not null")
     firsts = windows.groupBy("window").agg(F.min("first").alias("first"))
-    spans = found.where("window is null").drop("window").unionByName(
+    spans = spans.where("window is null").drop("window").unionByName(
         windows.drop("first").join(firsts, "window").drop("window"))
-    covered = pieces.select("row", "doc", "begin", "left_key", "right_key").join(spans, ["left_key", "right_key"]).where("first < doc").select(
+    covered = pieces.select("row", "doc", "begin", *_keys()).join(spans, ["left_key", "right_key"]).where("first < doc").select(
         "row", F.struct((F.col("begin") + F.col("start")).alias("start"), (F.col("begin") + F.col("end")).alias("end")).alias("span"))
     removed = tables.keep(covered.groupBy("row").agg(F.collect_list("span").alias("removed")))
-    tables.drop(pieces, found)
+    tables.drop(pieces, *found)
     tables.release_shuffles()
     return texts.select("row", "doc_id", "text").join(removed, "row", "left").select("doc_id", "text", "removed").mapInArrow(
         _without, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 
 
-def _cut(anchors: DataFrame, texts: DataFrame) -> DataFrame:
+def _cut(places: DataFrame, texts: DataFrame) -> DataFrame:
     """The bytes of each piece; ``place`` holds its start, the anchor's offset in it and its number of windows."""
     begin, offset, windows = F.shiftright("place", 12), F.shiftright("place", 6).bitwiseAND(63), F.col("place").bitwiseAND(63)
     piece = F.substring("data", begin.cast("int") + 1, windows.cast("int") + MATCH_BYTES - 1)
-    cut = anchors.join(texts.select("row", "doc", F.col("text").cast("binary").alias("data")), "row").select(
-        "row", "doc", "anchor", begin.alias("begin"), offset.cast("int").alias("offset"), piece.alias("piece"))
-    return cut.withColumns({"left_key": F.xxhash64("piece"), "right_key": F.xxhash64(F.lit(1), "piece")})
+    return places.join(texts.select("row", "doc", F.col("text").cast("binary").alias("data")), "row").select(
+        "row", "doc", begin.alias("begin"), offset.cast("int").alias("offset"), piece.alias("piece"))
+
+
+def _keys() -> list[Column]:
+    """128 bits that stand for a piece."""
+    return [F.xxhash64("piece").alias("left_key"), F.xxhash64(F.lit(1), "piece").alias("right_key")]
+
+
+def _repeats(tables: Tables, pieces: DataFrame, number: int, most_pieces: int) -> DataFrame:
+    """The repeated windows of one share of the anchors.
+
+    Shuffled pieces overlap and take more space than the texts, so they are
+    sorted in several passes.
+    """
+    anchor = F.xxhash64(F.substring("piece", F.col("offset") + 1, F.lit(ANCHOR_BYTES)))
+    different = pieces.where(F.pmod(anchor, F.lit(PASSES)) == number).groupBy("piece", "offset").agg(
+        F.min("doc").alias("low"), F.max("doc").alias("high"))
+    found = tables.keep(
+        different.select("*", anchor.alias("anchor"), *_keys()).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+            lambda batches: _shared(batches, most_pieces),
+            "left_key long, right_key long, start int, end int, first long, window binary"))
+    tables.release_shuffles()
+    return found
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
