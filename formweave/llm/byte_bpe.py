@@ -95,6 +95,7 @@ class Encoder:
         size = max(self.tokens) + 1
         self.lengths = np.array([len(self.tokens.get(i, b"")) for i in range(size)])
         self.starts = np.cumsum(self.lengths) - self.lengths
+        self.reach = int(self.lengths.max())
         self.letters = np.frombuffer(b"".join(self.tokens.get(i, b"") for i in range(size)), np.uint8)
 
     def _shorter(self, token: int) -> int | None:
@@ -112,7 +113,9 @@ class Encoder:
         text, size = data.decode("latin-1"), len(data)
         dead, found, place = set(), [], 0
         longest = self.automaton.iter_long
-        token = next(longest(text))[1]
+        # No match is longer than the longest token; handing over the whole rest would cost its length each time.
+        reach = self.reach
+        token = next(longest(text[:reach]))[1]
         while True:
             end = place + len(self.tokens[token])
             if end not in dead and (not found or self.fits[found[-1], token]):
@@ -120,7 +123,7 @@ class Encoder:
                 place = end
                 if place == size:
                     return found
-                token = next(longest(text, place))[1]
+                token = next(longest(text[place:place + reach]))[1]
                 continue
             token = self.shorter[token]
             while token is None:

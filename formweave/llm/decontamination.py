@@ -25,6 +25,7 @@ from formweave.llm.text_bytes import IS_SPACE, LOWER, text_blocks
 
 GRAM = 8
 EDIT_SHARE = 0.1
+PAIRS_AT_ONCE = 1 << 20
 # Benchmarks larger than this are searched in several passes, each with a part of the items.
 PASS_BYTES = 16 << 20
 
@@ -52,6 +53,16 @@ def _characters(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return folded[kept], kept, ends
 
 
+def _letters(text: bytes) -> np.ndarray:
+    """The code points of a text, folded as in ``_characters`` and with one entry for each of its characters."""
+    codes = np.frombuffer(text.decode().encode("utf-32-le"), np.uint32).copy()
+    plain = codes < 128
+    codes[plain] = _FOLD[codes[plain]]
+    kept = np.ones(len(codes), bool)
+    kept[1:] = (codes[1:] != 0x20) | (codes[:-1] != 0x20)
+    return codes[kept]
+
+
 def _grams(chars: np.ndarray) -> np.ndarray:
     """The 64-bit code of the eight characters that start at each place."""
     if len(chars) < GRAM:
@@ -78,12 +89,13 @@ class ItemIndex:
         """Index (id, text) rows; items of fewer than eight characters are left out."""
         items = []
         for item_id, text in rows:
-            chars = _characters(np.frombuffer((text or "").strip().encode(), np.uint8), np.zeros(1, int))[0]
+            data = (text or "").strip().encode()
+            chars = _characters(np.frombuffer(data, np.uint8), np.zeros(1, int))[0]
             if len(chars) >= GRAM:
-                items.append((item_id, chars))
+                items.append((item_id, chars, _letters(data)))
         if not items:
             return None
-        grams = [_grams(chars) for _, chars in items]
+        grams = [_grams(chars) for _, chars, _ in items]
         codes = np.concatenate(grams)
         order = np.argsort(codes, kind="stable")
         unique, first = np.unique(codes[order], return_index=True)
@@ -91,13 +103,21 @@ class ItemIndex:
         shift = np.uint64(64 - min(bits, 28))
         present = np.zeros(1 << min(bits, 28), dtype=bool)
         present[(unique * _SCALE) >> shift] = True
-        sizes = np.array([len(chars) for _, chars in items])
+        sizes = np.array([len(chars) for _, chars, _ in items])
         # The budget leaves at least one shared 8-gram to find.
         budgets = np.minimum((sizes * EDIT_SHARE).astype(int), (sizes - GRAM) // GRAM)
-        return cls(np.array([i for i, _ in items]), [chars for _, chars in items], budgets, unique,
+        return cls(np.array([i for i, *_ in items]), [letters for *_, letters in items], budgets, unique,
                    np.append(first, len(codes)), np.repeat(np.arange(len(items)), list(map(len, grams)))[order],
                    np.concatenate([np.arange(len(g)) for g in grams])[order], present, shift)
 
+    def _band_keys(self, places: np.ndarray, slot: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Item and half band of every pair of a place in the text and one in an item with the same 8-gram."""
+        ends = np.cumsum(counts)
+        at = np.arange(counts.sum()) + np.repeat(self.first[slot] - (ends - counts), counts)
+        item = self.item_of[at]
+        offset = np.repeat(places, counts) - self.place_of[at] + (1 << 20)
+        return (item << 40) | (offset // (self.budgets[item] + 1))
+
     def bands(self, chars: np.ndarray) -> Iterator[tuple[int, int]]:
         """(item, first offset) of the bands that share enough 8-grams with an item."""
         codes = _grams(chars)
@@ -106,15 +126,16 @@ class ItemIndex:
         real = self.codes[slot] == codes[places]
         places, slot = places[real], slot[real]
         counts = self.first[slot + 1] - self.first[slot]
-        ends = np.cumsum(counts)
-        if not len(ends):
+        if not len(counts):
             return
-        at = np.arange(ends[-1]) + np.repeat(self.first[slot] - (ends - counts), counts)
-        item = self.item_of[at]
-        offset = np.repeat(places, counts) - self.place_of[at] + (1 << 20)
-        key = np.sort((item << 40) | (offset // (self.budgets[item] + 1)))
-        edge = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        key, count = key[edge], np.diff(np.append(edge, len(key)))
+        # A repeated character meets all its places in the items, so pairs of places are counted in parts.
+        parts = np.searchsorted(np.cumsum(counts), np.arange(PAIRS_AT_ONCE, counts.sum(), PAIRS_AT_ONCE))
+        key, count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for part in np.split(np.arange(len(counts)), np.unique(parts)):
+            more = self._band_keys(places[part], slot[part], counts[part])
+            more, number = np.unique(more, return_counts=True)
+            key, inverse = np.unique(np.concatenate([key, more]), return_inverse=True)
+            count = np.bincount(inverse, np.concatenate([count, number]), len(key)).astype(np.int64)
         sizes = np.array(list(map(len, self.items)))
         needed = (sizes - GRAM + 1 - self.budgets * GRAM)[key >> 40]
         following = np.zeros_like(count)
@@ -127,6 +148,15 @@ class ItemIndex:
             yield found, int(k & ((1 << 40) - 1)) * int(self.budgets[found] + 1) - (1 << 20)
 
 
+def _find(text: np.ndarray, item: np.ndarray) -> int:
+    """The first place of ``item`` in ``text``, or -1."""
+    data, wanted, size = text.tobytes(), item.tobytes(), text.itemsize
+    at = data.find(wanted)
+    while at % size and at >= 0:
+        at = data.find(wanted, at + 1)
+    return at // size
+
+
 def align(item: np.ndarray, text: np.ndarray, offset: int, budget: int) -> tuple[int, int, int] | None:
     """The best match of ``item`` in ``text`` near an offset: (start, end, edits), or None beyond the budget.
 
@@ -135,16 +165,16 @@ def align(item: np.ndarray, text: np.ndarray, offset: int, budget: int) -> tuple
     """
     low, width = offset - budget, 4 * budget + 3
     edit = 1 << 32
-    padded = np.zeros(len(item) + width, np.uint8)
+    padded = np.zeros(len(item) + width, item.dtype)
     begin, end = max(low, 0), min(low + len(padded), len(text))
     if begin >= end:
         return None
     padded[begin - low:end - low] = text[begin:end]
-    same = text[begin:end].tobytes().find(item.tobytes())
+    same = _find(text[begin:end], item)
     if same >= 0:
         return begin + same, begin + same + len(item), 0
     # Chance repeats can fill a band; the lemma also holds for the places of the item that occur at all.
-    if np.isin(_grams(item), _grams(text[begin:end])).sum() < len(item) - GRAM + 1 - GRAM * budget:
+    if np.isin(_grams(item.astype(np.uint8)), _grams(text[begin:end].astype(np.uint8))).sum() < len(item) - GRAM + 1 - GRAM * budget:
         return None
     steps = np.arange(width, dtype=np.int64) * edit
     cells = np.arange(width, dtype=np.int64)
@@ -165,11 +195,13 @@ def _hits(column: pa.Array, index: ItemIndex) -> pa.Array:
         chars, kept, ends = _characters(data, offsets[:-1])
         borders = np.searchsorted(kept, offsets)
         seen: dict[tuple[int, int], list[tuple]] = {}
+        letters: dict[int, np.ndarray] = {}
         for item, offset in index.bands(chars):
             middle = min(max(offset + len(index.items[item]) // 2, 0), len(chars) - 1)
             row = int(np.searchsorted(borders, middle, side="right")) - 1
-            text = chars[borders[row]:borders[row + 1]]
-            match = align(index.items[item], text, offset - int(borders[row]), int(index.budgets[item]))
+            if row not in letters:
+                letters = {row: _letters(data[offsets[row]:offsets[row + 1]].tobytes())}
+            match = align(index.items[item], letters[row], offset - int(borders[row]), int(index.budgets[item]))
             if match:
                 seen.setdefault((row, item), []).append(match)
         for (row, item), matches in seen.items():

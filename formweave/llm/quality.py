@@ -21,6 +21,7 @@ from formweave.llm.sampling import bounded_sample, held_out
 from formweave.llm.text_bytes import text_blocks, word_hashes
 
 SAMPLE_DOCUMENTS = 4000
+SAMPLE_LINES = 500
 TRAINING_STEPS = 200
 
 # Character classes: lower case and non-ASCII, upper case, digit, space, sentence sign, dash or slash, other sign.
@@ -192,10 +193,12 @@ def fit(features: np.ndarray, lengths: np.ndarray, firsts: np.ndarray, good: np.
 
 def train_quality_model(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                         text_column: str = "text", label_column: str = "quality",
-                        sample: int = SAMPLE_DOCUMENTS) -> LineModel:
+                        sample: int = SAMPLE_DOCUMENTS, sample_lines: int = SAMPLE_LINES) -> LineModel:
     """Learn from at most ``sample`` labelled documents outside the hold-out fold.
 
-    Only the features of their lines come to the driver.  A document with
+    Of a document with more than ``sample_lines`` lines, those in the middle
+    are learned from; scores always take in all lines.  Only the features of
+    the sampled lines come to the driver.  A document with
     several labels counts as good if most say so.  Without any label every
     document gets the score 0.5.
     """
@@ -209,7 +212,10 @@ def train_quality_model(spark: SparkSession, docs: DataFrame, labels: DataFrame,
         rows = []
         for _, _, data, offsets in text_blocks(column):
             features, lengths, firsts = line_features(data, offsets)
-            rows += [(features[a:b].tobytes(), lengths[a:b].tobytes()) for a, b in zip(firsts[:-1], firsts[1:])]
+            for a, b in zip(firsts[:-1], firsts[1:]):
+                spare = max(b - a - sample_lines, 0)
+                a, b = a + spare // 2, b - (spare + 1) // 2
+                rows.append((features[a:b].tobytes(), lengths[a:b].tobytes()))
         return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1)],
                                           names=["features", "lengths"])
 

@@ -78,28 +78,40 @@ def _rarities() -> str:
 
 
 _RARITIES = _rarities()
+RUN = 256
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
-def _places(text: Column, matches: Column) -> Column:
-    """The matches with their places: array of (match, start), start counted from 0.
+def _sums_before(values: Column) -> Column:
+    """For each number of an array, the sum of those before it.
 
-    A match is the first occurrence of its string after the match before,
-    since the pattern would have matched an earlier one.
+    Sums are taken in runs of RUN numbers and then over the runs, so that no
+    long list is copied for every number.
     """
-    empty = F.struct(F.lit(1).alias("next"), F.from_json(F.lit("[]"), "array<struct<match: string, start: int>>").alias("all"))
+    nothing = F.struct(F.lit(0).alias("sum"), F.from_json(F.lit("[]"), "array<int>").alias("all"))
+    within = lambda run: F.aggregate(run, nothing, lambda done, x: F.struct(
+        (done["sum"] + x).alias("sum"), F.concat(done["all"], F.array(done["sum"])).alias("all")), lambda done: done["all"])
+    runs = F.transform(F.sequence(F.lit(1), F.size(values), F.lit(RUN)), lambda begin: F.slice(values, begin, RUN))
+    totals = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda total, x: total + x))
+    return F.flatten(F.zip_with(runs, within(totals), lambda run, before: F.transform(within(run), lambda x: x + before)))
 
-    def add(found: Column, match: Column) -> Column:
-        start = F.call_function("locate", match, text, found["next"])
-        return F.struct((start + F.length(match)).alias("next"),
-                        F.concat(found["all"], F.array(F.struct(match.alias("match"), (start - 1).alias("start")))).alias("all"))
 
-    return F.when(F.size(matches) > 0, F.aggregate(matches, empty, add, lambda found: found["all"]))
+def _places(text: Column, pattern: str) -> Column:
+    """The matches of a pattern with their places: array of (match, start), start counted from 0.
+
+    The text is split at the matches; lengths add up to places.
+    """
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.transform(F.split(text, pattern), F.length)
+    pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
+    before = _sums_before(F.transform(pairs, lambda p: F.length(p["match"]) + p["gap"]))
+    return F.when(F.size(matches) > 0, F.zip_with(pairs, before, lambda p, at: F.struct(
+        p["match"].alias("match"), (at + p["gap"]).alias("start"))))
 
 
 def _known_kind(text: Column, rank: int, kind: str) -> Column:
     pattern, group, least = KNOWN[kind]
-    found = _places(text, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    found = _places(text, pattern)
     valid = F.filter(found, lambda m: F.length(F.regexp_extract(m["match"], pattern, group)) >= least)
     return F.coalesce(F.transform(valid, lambda m: F.struct(
         m["start"].alias("start"), F.lit(rank).alias("rank"), (m["start"] + F.length(m["match"])).alias("end"),
@@ -155,7 +167,7 @@ def _length_class(size: Column) -> Column:
 
 def tested_strings(text: Column) -> Column:
     """Strings that could be unknown secrets: start, end, length class and evidence in quarter decades."""
-    found = _places(text, F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
+    found = _places(text, CANDIDATE)
     return F.coalesce(F.transform(found, lambda m: F.struct(
         m["start"].alias("start"), (m["start"] + F.length(m["match"])).alias("end"),
         _length_class(F.length(m["match"])).alias("class"), _random_step(m["match"]).alias("step"))),
