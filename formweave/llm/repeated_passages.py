@@ -23,6 +23,7 @@ repeated windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,19 +60,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, most_pieces: int = MOS
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         F.xxhash64("doc_id", "text").alias("row"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), "doc_id", "text")
     anchors = tables.keep(texts.select("row", "text").mapInArrow(_anchors, "row long, anchor long, place long"))
-    repeated = tables.keep(anchors.groupBy("anchor").agg(F.min("row").alias("low"), F.max("row").alias("high"))
-                           .where("low < high").select("anchor"))
-    tables.release_shuffles()
-    places = tables.keep(anchors.join(repeated, "anchor", "left_semi").select("row", "place"))
-    tables.drop(anchors, repeated)
-    tables.release_shuffles()
-    pieces = tables.keep(_cut(places, texts))
-    tables.drop(places)
+    places = [_repeated_places(tables, anchors, number) for number in range(PASSES)]
+    tables.drop(anchors)
+    pieces = tables.keep(_cut(reduce(DataFrame.unionByName, places), texts))
+    tables.drop(*places)
     tables.release_shuffles()
     found = [_repeats(tables, pieces, number, most_pieces) for number in range(PASSES)]
-    spans = found[0]
-    for more in found[1:]:
-        spans = spans.unionByName(more)
+    spans = reduce(DataFrame.unionByName, found)
     windows = spans.where("window is not null")
     firsts = windows.groupBy("window").agg(F.min("first").alias("first"))
     spans = spans.where("window is null").drop("window").unionByName(
@@ -85,6 +80,23 @@ def without_repeats(spark: SparkSession, docs: DataFrame, most_pieces: int = MOS
         _without, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 
 
+def _share(anchor: Column, number: int) -> Column:
+    """One of PASSES shares of the anchors: what a step shuffles takes more space than the texts, so it takes a share at a time."""
+    return F.pmod(anchor, F.lit(PASSES)) == number
+
+
+def _repeated_places(tables: Tables, anchors: DataFrame, number: int) -> DataFrame:
+    """The places of a share of the anchors, of those that occur in several documents."""
+    own = anchors.where(_share(F.col("anchor"), number))
+    repeated = tables.keep(own.groupBy("anchor").agg(F.min("row").alias("low"), F.max("row").alias("high"))
+                           .where("low < high").select("anchor"))
+    tables.release_shuffles()
+    places = tables.keep(own.join(repeated, "anchor", "left_semi").select("row", "place"))
+    tables.drop(repeated)
+    tables.release_shuffles()
+    return places
+
+
 def _cut(places: DataFrame, texts: DataFrame) -> DataFrame:
     """The bytes of each piece; ``place`` holds its start, the anchor's offset in it and its number of windows."""
     begin, offset, windows = F.shiftright("place", 12), F.shiftright("place", 6).bitwiseAND(63), F.col("place").bitwiseAND(63)
@@ -99,13 +111,9 @@ def _keys() -> list[Column]:
 
 
 def _repeats(tables: Tables, pieces: DataFrame, number: int, most_pieces: int) -> DataFrame:
-    """The repeated windows of one share of the anchors.
-
-    Shuffled pieces overlap and take more space than the texts, so they are
-    sorted in several passes.
-    """
+    """The repeated windows of one share of the anchors."""
     anchor = F.xxhash64(F.substring("piece", F.col("offset") + 1, F.lit(ANCHOR_BYTES)))
-    different = pieces.where(F.pmod(anchor, F.lit(PASSES)) == number).groupBy("piece", "offset").agg(
+    different = pieces.where(_share(anchor, number)).groupBy("piece", "offset").agg(
         F.min("doc").alias("low"), F.max("doc").alias("high"))
     found = tables.keep(
         different.select("*", anchor.alias("anchor"), *_keys()).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
