@@ -42,6 +42,8 @@ SORTED_AT_ONCE = 50_000
 # An anchor with more different pieces than this is compared window by window instead.
 MOST_PIECES = 200_000
 PASSES = 3
+# Neighbouring pieces overlap by 49 bytes, which the stronger codec finds.
+COMPRESSION = "zstd"
 LAST_ID = 2**63 - 1
 
 _BYTE_CODES = np.random.default_rng(20240611).integers(1, 2**63, 256, dtype=np.uint64)
@@ -59,10 +61,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, most_pieces: int = MOS
     tables = Tables(spark, "repeats")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         F.xxhash64("doc_id", "text").alias("row"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), "doc_id", "text")
-    anchors = tables.keep(texts.select("row", "text").mapInArrow(_anchors, "row long, anchor long, place long"))
+    anchors = tables.keep(texts.select("row", "text").mapInArrow(_anchors, "row long, anchor long, place long"), COMPRESSION)
     places = [_repeated_places(tables, anchors, number) for number in range(PASSES)]
     tables.drop(anchors)
-    pieces = tables.keep(_cut(reduce(DataFrame.unionByName, places), texts))
+    pieces = tables.keep(_cut(reduce(DataFrame.unionByName, places), texts), COMPRESSION)
     tables.drop(*places)
     tables.release_shuffles()
     found = [_repeats(tables, pieces, number, most_pieces) for number in range(PASSES)]
@@ -91,7 +93,7 @@ def _repeated_places(tables: Tables, anchors: DataFrame, number: int) -> DataFra
     repeated = tables.keep(own.groupBy("anchor").agg(F.min("row").alias("low"), F.max("row").alias("high"))
                            .where("low < high").select("anchor"))
     tables.release_shuffles()
-    places = tables.keep(own.join(repeated, "anchor", "left_semi").select("row", "place"))
+    places = tables.keep(own.join(repeated, "anchor", "left_semi").select("row", "place"), COMPRESSION)
     tables.drop(repeated)
     tables.release_shuffles()
     return places

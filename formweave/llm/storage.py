@@ -32,10 +32,10 @@ class Tables:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name, self.paths = spark, name, {}
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, compression: str = "snappy") -> DataFrame:
         """Write ``df`` and return it as read back."""
         path = shared_path(self.spark, self.name)
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(stored)] = (stored, path)
         return stored
