@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formweave.operators import audit
+from formweave.operators import audit, identity
 from formweave.plans import study
 from formweave.plans.imports import import_outcomes
 from formweave.plans.stored import store
@@ -29,3 +29,11 @@ def dictionary_violations(spark: SparkSession, root: str) -> DataFrame:
 def outcome_change(spark: SparkSession, root: str) -> DataFrame:
     """How calculated scores develop from baseline."""
     return audit.outcome_change(audit.scores(import_outcomes(spark, root)))
+
+
+def duplicate_participants(spark: SparkSession, root: str) -> DataFrame:
+    """People registered more than once, at one site or several."""
+    known = study.study_cells(spark, root).join(study.roster(spark, root), "subject_id", "left_semi")
+    keep = lambda df: store(spark, df, "identifiers")
+    pairs = keep(identity.identifiers(known))
+    return identity.duplicate_participants(pairs, identity.linked_groups(pairs, keep))

@@ -107,3 +107,36 @@ def read_form_csvs(spark: SparkSession, path: str, glob: str | None = "*.csv*")
     executors, one Arrow batch of whole files at a time.
     """
     return _whole_files(spark, path, glob).mapInPandas(_csv_cells, CSV_CELL_SCHEMA)
+
+
+OUTCOME_COLUMNS = ["variable", "redcap_event_name", "value", "data_type"]
+OUTCOME_SCHEMA = ("subject_id string, form_name string, variable string, redcap_event_name string, value string, "
+                  "data_type string, source_file string, source_mdate timestamp_ntz, reason string")
+
+
+def _outcome_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each file, or one row with the reason why it can't be read."""
+    for batch in batches:
+        for path, mdate, content in zip(batch["path"], batch["source_mdate"], batch["content"]):
+            subject, form = path.split("/")[-3], path.split("/")[-1].removesuffix(".csv")
+            try:
+                rows = pd.read_csv(io.BytesIO(content), dtype=str, keep_default_na=False)[OUTCOME_COLUMNS]
+                rows = rows.assign(subject_id=subject, form_name=form, reason=None)
+            except (ValueError, KeyError) as fault:  # a broken text or table, or missing columns
+                rows = pd.DataFrame({**dict.fromkeys(["subject_id", "form_name", *OUTCOME_COLUMNS], [None]),
+                                     "reason": [f"{type(fault).__name__}: {fault}"]}, dtype=object)
+            rows["source_file"], rows["source_mdate"] = path, pd.Series([mdate] * len(rows), rows.index, "datetime64[us]")
+            yield rows[[c.split()[0] for c in OUTCOME_SCHEMA.split(", ")]]
+
+
+def read_outcome_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Calculated scores of all files '<subject>/surveys/<form>.csv' below ``path``, and the files that failed.
+
+    A damaged file doesn't stop the others: it gives one row (source_file,
+    reason) of the second frame.  The first has the columns of the stored
+    ``outcomes`` table and the file's modification time.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").load(path)
+             .select("path", F.to_timestamp_ntz("modificationTime").alias("source_mdate"), "content"))
+    read = files.mapInPandas(_outcome_rows, OUTCOME_SCHEMA)
+    return read.where("reason is null").drop("reason", "source_file"), read.where("reason is not null").select("source_file", "reason")

@@ -119,3 +119,29 @@ def test_times_of_day_are_the_same_in_every_zone(spark):
         assert biospecimens.fasting_time(cells).first().fasting_time == "11:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_people_registered_twice_are_linked_through_others(spark):
+    from formweave.operators import identity
+    chain = [(f"{'AB'[i % 2]}A{i:03}", "e", "chrguid_guid" if i % 3 else "chrguid_pseudoguid", f"Id{i + j}") for i in range(40) for j in (0, 1)]
+    cells = spark.createDataFrame(chain + [("ZZ1", "e", "chrguid_guid", "own"), ("ZZ1", "e", "chrguid_pseudoguid", "own2"), ("ZZ2", "e", "chrguid_guid", "-3"),
+                                           ("ZZ3", "e", "chrguid_guid", "-3"), ("YY1", "e", "chrguid_guid", "x"), ("YY2", "f", "chrguid_pseudoguid", "X")], CELLS)
+    pairs = identity.identifiers(cells)
+    got = identity.duplicate_participants(pairs, identity.linked_groups(pairs, lambda df: df.checkpoint())).collect()
+    groups = {r.subject_id: (r.group_id, r.n_subjects, r.n_sites) for r in got}
+    assert groups == {c[0]: ("AA000", 40, 2) for c in chain} | {"YY1": ("YY1", 2, 1), "YY2": ("YY1", 2, 1)}
+    assert {r.subject_id: r.shared_ids for r in got}["AA002"] == ["ID2", "ID3"]
+
+
+def test_one_damaged_outcome_file_gives_one_reject(spark, tmp_path):
+    from formweave.sources.files import read_outcome_files
+    good = "variable,redcap_event_name,value,data_type,more\ntotal,baseline_arm_1,007,Integer,x\nnote,baseline_arm_1,\"a, b\",String,\n"
+    for subject, form, content in (("S1", "bprs", good.encode()), ("S2", "bprs", b"variable,value\n\xff\xfe,1\n"), ("S3", "oasis", good.encode())):
+        folder = tmp_path / subject / "surveys"
+        folder.mkdir(parents=True)
+        (folder / f"{form}.csv").write_bytes(content)
+    rows, rejects = read_outcome_files(spark, str(tmp_path))
+    assert {(r.subject_id, r.form_name, r.variable, r.value) for r in rows.collect()} == {
+        (s, f, v, x) for s, f in (("S1", "bprs"), ("S3", "oasis")) for v, x in (("total", "007"), ("note", "a, b"))}
+    found = rejects.collect()
+    assert len(found) == 1 and found[0].source_file.endswith("S2/surveys/bprs.csv") and found[0].reason
