@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formweave.operators import forms as form_ops
+from formweave.operators import hazards
 from formweave.operators import imports as import_ops
+from formweave.operators import medication as med_ops
 from formweave.operators import progress
 from formweave.operators import status as status_ops
 from formweave.operators import subjects as subject_ops
 from formweave.operators import visits as visit_ops
+from formweave.operators.audit import scores
 from formweave.operators.cells import current_cells, route_cells
-from formweave.plans.imports import subject_roster
+from formweave.plans.imports import import_outcomes, subject_roster
 from formweave.plans.stages import stage
 from formweave.plans.status import consent_dates, csv_subjects
 from formweave.sources import tables
@@ -112,6 +115,21 @@ def conversion_survival(spark: SparkSession, root: str) -> DataFrame:
     return progress.survival(times, ["gender"])
 
 
+def conversion_predictors(spark: SparkSession, root: str) -> DataFrame:
+    """Which baseline scores go with an early conversion of high-risk subjects, as hazard ratios."""
+    baseline = scores(import_outcomes(spark, root)).where("visit = 'baseline' and cohort = 'CHR'")
+    return hazards.hazard_ratios(spark, stage(spark, root, "scored_days", lambda: hazards.scored_days(
+        conversion_times(spark, root), baseline)))
+
+
+def medication_by_visit(spark: SparkSession, root: str) -> DataFrame:
+    """Which drug classes consented participants take at each visit."""
+    consented = consent_dates(spark, root).select("subject_id")
+    cells = study_cells(spark, root).join(consented, "subject_id", "left_semi")
+    courses = med_ops.reported_courses(cells, med_ops.medication_catalog(tables.dictionary(spark, root)))
+    return med_ops.class_use_by_visit(courses, visit_dates(spark, root), subject_ops.subject_cohorts(cells))
+
+
 def overdue_visits(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Subjects whose next follow-up visit is overdue on ``as_of`` (default: the day of the newest export)."""
     if as_of is None:
