@@ -1,17 +1,18 @@
 """Near-duplicate documents by MinHash signatures kept in an LSH forest.
 
 Every document's set of five-word shingles gets a signature of 128 minimum
-hashes.  The forest holds 32 orders of the signatures, each starting at
-another hash.  Documents that share a prefix stand side by side in an
-order, so a run of documents with a common prefix of at least four hashes
-is a region, and its members are candidates.
-
-Each document first meets a few neighbours: the ends of its regions, and in
-crowded regions those with longer and longer common prefixes.  That joins
-most members of a large group.  What is still in different components of one
-region is compared next: by pairs where these are few, else tile by tile on
-the full shingle sets, with only those links returned that join components.
-Every link is confirmed on the full sets.
+hashes.  Equal sets are collapsed first.  The forest holds 32 orders of the
+signatures: each starts at another hash and is sorted, so documents with the
+longest common prefixes stand side by side.  A run of documents with a common
+prefix of at least four hashes is a region.
+
+First every document meets its neighbours in the orders.  How deep their
+common prefix reaches depends on the region: where many documents are alike,
+neighbours share long prefixes, and elsewhere four hashes do.  That joins most
+members of a large group.  A region that still spans several components is
+then compared at its full width: by pairs where these are few, else tile by
+tile on the full shingle sets, with only those links returned that join
+components.  Every link is confirmed on the full sets.
 
 Two sets with similarity s share a region of one order with probability
 s**4, so all 32 orders miss a pair at s = 0.75 about once in 200,000 times.
@@ -24,7 +25,8 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formweave.llm.components import connected_components
@@ -34,10 +36,9 @@ from formweave.llm.text_bytes import mix, text_blocks, word_hashes
 SHINGLE_WORDS = 5
 SIGNATURE = 128
 ORDERS = 32
-PREFIX = 4
-# Prefixes whose neighbours meet first in regions of more than CROWDED documents.
-LONGER = (8, 16, 32)
-CROWDED = 16
+# Signatures are kept as 64-bit numbers of two hashes each. Documents of a region share REGION of them, and orders are sorted by SORTED.
+REGION = 2
+SORTED = 4
 # A region is compared by pairs while it has at most this many open ones per member, and by tiles beyond.
 OPEN_PAIRS = 8
 # Shingles on each side of a tile.
@@ -109,7 +110,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 *(column.slice(start, end - start) for column in batch.columns[:2]),
                 pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
                 pa.array(sketch[:, 0].copy()), pa.array(sketch[:, 1].copy()),
-                _lists(list(table.view(np.int32)), pa.int32())],
+                _lists(list(table.view(np.int64)), pa.int64())],
                 names=["id", "row", "key", "n", "sketch_a", "sketch_b", "signature"])
 
 
@@ -123,10 +124,50 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["key", "shingles"])
 
 
-def _prefix_key(order: Column, depth: int) -> Column:
-    """The hash of an order's first ``depth`` signature entries, counted from the order's own start."""
+def _sorted_orders(sets: DataFrame) -> DataFrame:
+    """Every set's key in each order of the forest, sorted by range, so that a crowded region may lie in several partitions."""
     twice = F.concat("signature", "signature")
-    return F.xxhash64(order, F.slice(twice, order * PREFIX + 1, F.lit(depth)))
+    paths = sets.select("key", twice.alias("twice"), F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("ord")).select(
+        "ord", *[F.get("twice", F.col("ord") * REGION + i).alias(f"path_{i}") for i in range(SORTED)], "key")
+    return paths.repartitionByRange(*paths.columns).sortWithinPartitions(*paths.columns)
+
+
+def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of regions of two and more, each with the document before it.
+
+    The first and last row of a partition are always returned, with their
+    place among the ends of all partitions, as their region may go on in the
+    next one.
+    """
+    place, started = 2 * TaskContext.get().partitionId(), False
+    # The last two rows so far; the very last one waits for the row after it.
+    tail = np.zeros((0, SORTED + 2), np.int64)
+    for batch in batches:
+        rows = np.concatenate([tail, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns], axis=1)])
+        if len(rows) > 1 and batch.num_rows:
+            yield _members(rows, max(len(tail) - 1, 0), len(rows) - 1, None if started else place, None)
+            started = True
+        tail = rows[-2:]
+    if len(tail):
+        yield _members(tail, len(tail) - 1, len(tail), None if started else place, place + 1)
+
+
+def _members(rows: np.ndarray, start: int, end: int, first: int | None, last: int | None) -> pa.RecordBatch:
+    """Of the sorted rows from ``start`` to ``end``, those that share a region with a row beside them, and the ends."""
+    same = (rows[1:, :REGION + 1] == rows[:-1, :REGION + 1]).all(axis=1)
+    before, after = np.append(False, same), np.append(same, False)
+    places = np.full(len(rows), -1)
+    if first is not None:
+        places[start] = first
+    if last is not None:
+        places[end - 1] = last
+    taken = start + np.flatnonzero((before | after | (places >= 0))[start:end])
+    region = np.zeros(len(taken), np.uint64)
+    for column in range(REGION + 1):
+        region = mix(region ^ rows[taken, column].view(np.uint64)) + np.uint64(column + 1)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(region.view(np.int64)), pa.array(rows[taken, -1]), pa.array(rows[taken - 1, -1], mask=~before[taken]),
+         pa.array(places[taken], mask=places[taken] < 0)], names=["region", "key", "before", "place"])
 
 
 def _row_key(id_column: str, text_column: str) -> Column:
@@ -160,23 +201,20 @@ def _grouped(spark: SparkSession, docs: DataFrame, id_column: str, text_column:
     texts = docs.select(F.col(id_column).cast("long").alias("id"), _row_key(id_column, text_column).alias("row"),
                         F.col(text_column).alias("text"))
     profiles = tables.keep(texts.mapInArrow(
-        _profiles, "id long, row long, key long, n long, sketch_a long, sketch_b long, signature array<int>"))
-    filled = profiles.where("n > 0")
-    orders = filled.select("key", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("ord"))
-    members = orders.select("key", "ord", _prefix_key(F.col("ord"), PREFIX).alias("region"))
-    crowded = tables.keep(members.join(_ends(members), "region").distinct())
-    sketches = tables.keep(filled.select("key", "n", "sketch_a", "sketch_b").distinct())
-
-    met = tables.keep(_similar(_neighbours(crowded, filled), sketches, percent))
-    links = tables.keep(_confirmed(tables, texts, filled, met, percent))
-    found = connected_components(spark, links)
-
-    few, many = _open_regions(tables, crowded, sketches, found)
+        _profiles, "id long, row long, key long, n long, sketch_a long, sketch_b long, signature array<long>"))
+    sets = tables.keep(profiles.where("n > 0").drop("id").dropDuplicates(["key"]))
+    sketches = sets.select("key", "n", "sketch_a", "sketch_b")
+    members = tables.keep(_sorted_orders(sets).mapInArrow(_regions, "region long, key long, before long, place long"))
+
+    met = tables.keep(_similar(_neighbours(members), sketches, percent))
+    found = connected_components(spark, _confirmed(tables, texts, sets, met, percent))
+
+    few, many = _open_regions(tables, members, sketches, found)
     pairs = tables.keep(_similar(_open_pairs(few, percent), sketches, percent, met))
-    more = tables.keep(_confirmed(tables, texts, filled, pairs, percent).union(
-        _tile_links(tables, texts, filled, many, percent)))
+    more = tables.keep(_confirmed(tables, texts, sets, pairs, percent).union(_tile_links(tables, texts, sets, many, percent)))
     if not more.isEmpty():
         found = connected_components(spark, more.union(found.toDF("a", "b")))
+    tables.drop_except(profiles)
 
     rows = profiles.select("id", "row", "key", "n")
     named = rows.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn(
@@ -207,47 +245,36 @@ def _may_link(left: str, right: str, percent: int) -> Column:
     return (F.least(*part("n")) * 100 >= F.greatest(*part("n")) * percent) & (apart <= SKETCH_BITS)
 
 
-def _full_sets(tables: Tables, texts: DataFrame, profiles: DataFrame, keys: DataFrame) -> DataFrame:
+def _full_sets(tables: Tables, texts: DataFrame, sets: DataFrame, keys: DataFrame) -> DataFrame:
     """The full shingle set of each of the distinct ``keys``, from one text that has it."""
-    source = profiles.join(keys, "key").groupBy("key").agg(F.min("row").alias("row"))
+    source = sets.join(keys, "key", "left_semi").select("key", "row")
     return tables.keep(texts.join(source, "row").select("key", "text")
                        .mapInArrow(_sets, "key long, shingles array<long>").dropDuplicates(["key"]))
 
 
-def _confirmed(tables: Tables, texts: DataFrame, profiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _confirmed(tables: Tables, texts: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     if pairs.isEmpty():
         return pairs
-    sets = _full_sets(tables, texts, profiles, pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
-    both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    full = _full_sets(tables, texts, sets, pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
+    both = (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
             .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
     return both.where(F.col("shared") * 100 >= (F.size("set_a") + F.size("set_b") - F.col("shared")) * percent).select(
         "a", "b")
 
 
-def _ends(members: DataFrame) -> DataFrame:
-    """The smallest and largest key of each region that holds different ones, and its number of rows."""
-    return members.groupBy("region").agg(
-        F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("members")).where("low < high")
-
-
-def _neighbours(crowded: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For every document the outermost ends of its regions, per prefix length, as pairs (key, other)."""
-    large = crowded.where(F.col("members") > CROWDED).select("key", "ord")
-    signatures = profiles.join(large.select("key").distinct(), "key", "left_semi").select("key", "signature").distinct()
-    regions = F.array(*[F.struct(F.lit(depth).alias("depth"), _prefix_key(F.col("ord"), depth).alias("region"))
-                        for depth in LONGER])
-    longer = large.join(signatures, "key").select("key", F.inline(regions))
-    ends = crowded.select("key", F.lit(PREFIX).alias("depth"), "low", "high").union(
-        longer.join(_ends(longer), "region").select("key", "depth", "low", "high"))
-    outermost = ends.groupBy("key", "depth").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return outermost.select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
+def _neighbours(members: DataFrame) -> DataFrame:
+    """Pairs (key, other) that stand side by side in an order and share a region, also across partitions."""
+    # At most two rows of each partition are ends.
+    across = F.lag("key").over(Window.partitionBy("region").orderBy("place"))
+    return members.where("before is not null").select("key", F.col("before").alias("other")).union(
+        members.where("place is not null").select("key", across.alias("other")).where("other is not null"))
 
 
-def _open_regions(tables: Tables, crowded: DataFrame, sketches: DataFrame,
+def _open_regions(tables: Tables, members: DataFrame, sketches: DataFrame,
                   components: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members of the regions that span several components: of those with few open pairs, and of the others."""
-    rows = crowded.select("region", "key").join(components.withColumnRenamed("node", "key"), "key", "left").join(
+    rows = members.select("region", "key").join(components.withColumnRenamed("node", "key"), "key", "left").join(
         sketches, "key").withColumn("component", F.coalesce("component", "key"))
     regions = (rows.groupBy("region", "component").agg(F.count("*").alias("rows"), F.sum("n").alias("shingles"))
                .groupBy("region").agg(
@@ -269,12 +296,12 @@ def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
         F.col("l.key").alias("key"), F.col("r.key").alias("other"))
 
 
-def _tile_links(tables: Tables, texts: DataFrame, profiles: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+def _tile_links(tables: Tables, texts: DataFrame, distinct: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """Links that join different components within a region, from comparing the full sets in tiles of bounded size.
 
     Members outside the region's main component are compared with all members.
     """
-    sets = _full_sets(tables, texts, profiles, rows.select("key").distinct())
+    sets = _full_sets(tables, texts, distinct, rows.select("key").distinct())
     part = lambda count: F.pmod(F.xxhash64("key"), F.col(count))
     each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     minor = rows.where("component <> main").select(
@@ -326,12 +353,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str
     """
     groups = Tables(spark, "near-duplicates").keep(_grouped(spark, docs, id_column, text_column, percent))
     own = _row_key(id_column, text_column)
-    dropped = groups.where("row <> first.row").select(F.col("row").alias("dropped_row")).distinct()
-    kept = docs.join(dropped, own == F.col("dropped_row"), "left_anti")
+    # Longer than any name in use, so it can't clash with one.
+    name = "row".ljust(max(map(len, docs.columns)) + 1, "_")
+    dropped = groups.where("row <> first.row").select(F.col("row").alias(name)).distinct()
+    kept = docs.join(dropped, own == F.col(name), "left_anti")
     repeated = groups.where("row = first.row or n = 0 and id is not null").groupBy(
-        F.col("row").alias("repeated_row")).count().where("count > 1").drop("count")
+        F.col("row").alias(name)).count().where("count > 1").select(name)
     if repeated.isEmpty():
         return kept
-    again = own == F.col("repeated_row")
+    again = own == F.col(name)
     return kept.join(repeated, again, "left_anti").union(
         kept.join(repeated, again, "left_semi").dropDuplicates([id_column, text_column]))

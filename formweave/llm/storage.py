@@ -48,6 +48,10 @@ class Tables:
             where = context._jvm.org.apache.hadoop.fs.Path(path)
             where.getFileSystem(context._jsc.hadoopConfiguration()).delete(where, True)
 
+    def drop_except(self, *needed: DataFrame) -> None:
+        """Delete all tables written by ``keep`` but these."""
+        self.drop(*[stored for stored, _ in list(self.paths.values()) if not any(stored is df for df in needed)])
+
     def release_shuffles(self) -> None:
         """Let Spark delete the shuffle files of finished steps now; it does so when the driver collects garbage."""
         self.spark.sparkContext._jvm.System.gc()
