@@ -9,18 +9,16 @@ nested or apart, so the rules that hold at a place form a stack.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formweave.llm.sampling import bounded_sample
-
 DEFAULT_VERDICT = "allow"
-KEYS_SAMPLED = 4096
-MOST_RANGES = 256
+# Keys sampled for each range that urls are dealt into.
+KEYS_PER_RANGE = 32
 
 
 def url_host(url: Column) -> Column:
@@ -38,6 +36,25 @@ def host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
+def _borders(urls: DataFrame, ranges: int) -> list[str]:
+    """Keys that divide the urls into ranges of similar size, from a sample that grows with the ranges, not with the urls."""
+    rows = urls.count()
+    if not rows:
+        return []
+    # Python orders texts by code points, which is the order of their UTF-8 bytes in Spark.
+    sampled = sorted(r.key for r in urls.select("key").sample(min(1.0, ranges * KEYS_PER_RANGE / rows), seed=1).collect())
+    return [sampled[len(sampled) * i // ranges] for i in range(1, ranges)] if sampled else []
+
+
+def _places(borders: list[str]):
+    """A column function: how many borders are below a key, and how many are not above it."""
+    @F.pandas_udf("below int, upto int")
+    def places(keys: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"below": [bisect_left(borders, k) for k in keys], "upto": [bisect_right(borders, k) for k in keys]},
+                            dtype="int32")
+    return places
+
+
 class _Sweep:
     """The rules that hold at the current place of a sorted range."""
 
@@ -100,23 +117,21 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, id_colum
     urls = pages.select(F.col(id_column).cast("long").alias("id"), url_host(url).alias("host"), url_path(url).alias("path"),
                         F.xxhash64(id_column, url_column).alias("salt"))
     urls = urls.withColumn("key", host_key(F.col("host")))
-    ranges = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_RANGES)
-    sampled = sorted((r.key.encode() for r in bounded_sample(urls, "salt", KEYS_SAMPLED).select("key").collect()))
-    borders = F.array(*[F.lit(sampled[len(sampled) * i // ranges].decode()) for i in range(1, ranges)]) if sampled and ranges > 1 \
-        else F.array().cast("array<string>")
-    below = lambda key: F.size(F.filter(borders, lambda b: b < key))
-    upto = lambda key: F.size(F.filter(borders, lambda b: b <= key))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    places = _places(_borders(urls, ranges))
 
     # A key that is a border several times over is spread over all ranges between them.
-    spread = below(F.col("key")) + F.pmod(F.col("salt"), upto(F.col("key")) - below(F.col("key")) + 1)
+    urls = urls.withColumn("at", places("key"))
+    spread = F.col("at.below") + F.pmod(F.col("salt"), F.col("at.upto") - F.col("at.below") + 1)
     points = urls.select(spread.cast("int").alias("part"), "key", "id", "host", "path", F.lit(None).cast("string").alias("rule_verdict"))
     named = rules.where("host <> ''").select(
         F.lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict").withColumn("key", host_key(F.col("host")))
     # The interval ends before the key whose last "." is the next character, "/".
     end = F.concat(F.expr("substring(key, 1, length(key) - 1)"), F.lit("/"))
-    opens = named.select(F.explode(F.sequence(below(F.col("key")), below(end))).alias("part"), "key",
+    named = named.withColumn("first", places("key")).withColumn("last", places(end))
+    opens = named.select(F.explode(F.sequence("first.below", "last.below")).alias("part"), "key",
                          F.lit(None).cast("long").alias("id"), "host", "path", F.col("verdict").alias("rule_verdict"))
-    events = points.union(opens).repartition(ranges, "part").sortWithinPartitions(
+    events = points.union(opens).repartitionById(ranges, F.col("part")).sortWithinPartitions(
         "part", "key", F.col("rule_verdict").isNull())
     judged = events.mapInPandas(_judge_ranges, "id long, host string, path string, rule string, verdict string")
     return judged.withColumnRenamed("id", id_column)
