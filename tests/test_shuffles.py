@@ -24,6 +24,17 @@ def plan(df) -> str:
     return df.select("*")._jdf.queryExecution().executedPlan().toString()
 
 
+def test_current_cells_are_not_sorted_before_they_are_dealt(spark):
+    raw = spark.createDataFrame(
+        [("AA1", "baseline_arm_1", "x", "1", dt.datetime(2024, 1, 1)), ("AA1", "baseline_arm_1", "x", " 2 ", dt.datetime(2024, 2, 1)),
+         ("AA1", "baseline_arm_1", "x", " ", dt.datetime(2024, 3, 1))],
+        "subject_id string, redcap_event_name string, variable string, raw_value string, source_mdate timestamp_ntz")
+    cells = current_cells(raw)
+    assert [tuple(r) for r in cells.select("variable", "value").collect()] == [("x", "2")]
+    above, *below = plan(cells).split("Exchange ")
+    assert "Aggregate" in above and len(below) == 1 and "Aggregate" not in below[0]
+
+
 def test_answers_move_once_to_their_form(spark):
     routed = spark.createDataFrame([("AA1", "baseline_arm_1", "b", "2", "f"), ("AA1", "baseline_arm_1", "a", "1", "f"),
                                     ("AA1", "month_1_arm_1", "a", "3", "f")],
