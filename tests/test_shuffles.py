@@ -35,6 +35,17 @@ def test_current_cells_are_not_sorted_before_they_are_dealt(spark):
     assert "Aggregate" in above and len(below) == 1 and "Aggregate" not in below[0]
 
 
+@pytest.mark.parametrize("job", [harmonize_rpms, csv_answers])
+def test_csv_cells_move_once_to_their_data_row(spark, job):
+    raw = spark.createDataFrame(
+        [("AA1", "AA1_sofas.csv", dt.datetime(2024, 1, 1), 1, c, v) for c, v in (("visit", "2"), ("score", "70"), ("score", "70"))],
+        "subjectkey string, form_file string, source_mdate timestamp_ntz, row_pos int, column_name string, raw_value string")
+    cells = job(raw)
+    assert [tuple(r) for r in cells.select("subject_id", "variable", "value").collect()] == [("AA1", "score", "70")]
+    with_values = [line for line in plan(cells).splitlines() if "Exchange hashpartitioning(form_file" in line]
+    assert not with_values
+
+
 def test_answers_move_once_to_their_form(spark):
     routed = spark.createDataFrame([("AA1", "baseline_arm_1", "b", "2", "f"), ("AA1", "baseline_arm_1", "a", "1", "f"),
                                     ("AA1", "month_1_arm_1", "a", "3", "f")],
