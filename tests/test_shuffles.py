@@ -56,3 +56,17 @@ def test_answers_move_once_to_their_form(spark):
     assert sorted((r.visit, r.day, [tuple(a) for a in r.answers]) for r in lines.collect()) == [
         ("baseline", 1, [("a", "1"), ("b", "2")]), ("month_1", 31, [("a", "3")])]
     assert plan(lines).count("Exchange ") == 2  # the answers and the timelines
+
+
+def test_consent_dates_read_only_their_own_answers(spark, tmp_path):
+    root = str(tmp_path)
+    when = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([("AA1", "file", when, 1, "screening_arm_1", "chric_consent_date", "2024-01-05")],
+                          "subject_id string, source_file string, source_mdate timestamp_ntz, record_pos int, redcap_event_name string,"
+                          " variable string, raw_value string").write.parquet(f"{root}/redcap_cells.parquet")
+    spark.createDataFrame([], "subjectkey string, form_file string, source_mdate timestamp_ntz, row_pos int, column_name string,"
+                              " raw_value string").write.parquet(f"{root}/rpms_cells.parquet")
+    spark.createDataFrame([], "subjectkey string, consent_received string").write.parquet(f"{root}/client_status.parquet")
+    built = set(stages._BUILT)
+    assert [(r.subject_id, r.consent_date) for r in status.consent_dates(spark, root).collect()] == [("AA1", dt.date(2024, 1, 5))]
+    assert set(stages._BUILT) == built
