@@ -23,6 +23,8 @@ from formweave.llm.text_bytes import text_blocks, word_hashes
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_LINES = 500
 TRAINING_STEPS = 200
+# Text described at once. Its numbers take up to a hundred times as much memory as the text.
+BLOCK_BYTES = 1 << 20
 
 # Character classes: lower case and non-ASCII, upper case, digit, space, sentence sign, dash or slash, other sign.
 _CLASSES = 7
@@ -130,7 +132,7 @@ class LineModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of good quality of each text; null counts as empty."""
         scores = np.empty(len(texts))
-        for start, end, data, offsets in text_blocks(texts):
+        for start, end, data, offsets in text_blocks(texts, BLOCK_BYTES):
             share = self.bad_share(*line_features(data, offsets))
             scores[start:end] = _curve(self.level + self.slope * share)
         return scores
@@ -210,7 +212,7 @@ def train_quality_model(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     @F.arrow_udf("struct<features: binary, lengths: binary>")
     def describe(column: pa.Array) -> pa.Array:
         rows = []
-        for _, _, data, offsets in text_blocks(column):
+        for _, _, data, offsets in text_blocks(column, BLOCK_BYTES):
             features, lengths, firsts = line_features(data, offsets)
             for a, b in zip(firsts[:-1], firsts[1:]):
                 spare = max(b - a - sample_lines, 0)

@@ -3,6 +3,7 @@
 import os
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -58,3 +59,16 @@ def test_a_document_of_many_lines_can_be_learned_from(spark):
     model = quality.train_quality_model(spark, docs, labels)
     scores = {r[0]: r[1] for r in docs.select("doc_id", quality.quality_score(spark, model, F.col("text"))).collect()}
     assert time.perf_counter() - start < 120 and all((s >= .5) == (i % 2 == 1) for i, s in scores.items())
+
+
+def test_quality_scores_of_many_short_lines_need_little_memory():
+    model = quality.LineModel(np.linspace(-1, 1, quality.FEATURES), np.zeros((2, 2)), -1.0, 0.5)
+    texts = pa.array(["a few words\n" * 250] * 3000)
+    tracemalloc.start()
+    try:
+        scores = model.score(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(scores) == 3000 and np.ptp(scores) < 1e-12
+    assert peak < 100 << 20
