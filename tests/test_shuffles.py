@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from formweave.operators.cells import current_cells
-from formweave.operators.exports import form_answers
+from formweave.operators.exports import form_answers, wide_visit_table
 from formweave.operators.forms import csv_answers, harmonize_rpms
 from formweave.plans import stages, status
 
@@ -70,3 +70,11 @@ def test_consent_dates_read_only_their_own_answers(spark, tmp_path):
     built = set(stages._BUILT)
     assert [(r.subject_id, r.consent_date) for r in status.consent_dates(spark, root).collect()] == [("AA1", dt.date(2024, 1, 5))]
     assert set(stages._BUILT) == built
+
+
+def test_answers_are_dealt_once_for_a_wide_table(spark):
+    cells = spark.createDataFrame([("AA1", "baseline_arm_1", "a", "1"), ("AA1", "baseline_arm_1", "b", "2"), ("AA2", "baseline_arm_1", "b", "3")],
+                                  "subject_id string, event_name string, variable string, value string")
+    wide = wide_visit_table(cells, ["a", "b"])
+    assert sorted(map(tuple, wide.collect()), key=str) == [("AA1", "1", "2"), ("AA2", None, "3")]
+    assert plan(wide).count("Exchange ") == 1
