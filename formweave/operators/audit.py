@@ -18,8 +18,10 @@ def change_log(exports: DataFrame) -> DataFrame:
     lacks has not changed.  A value that changes back is a change again.
     """
     key = ["subject_id", "event_name", "variable"]
-    versions = exports.groupBy("subject_id", F.col("redcap_event_name").alias("event_name"), "variable",
-                               F.col("source_mdate").alias("changed_at")).agg(F.max(trim_ws("raw_value")).alias("new_value"))
+    rows = exports.select("subject_id", F.col("redcap_event_name").alias("event_name"), "variable",
+                          F.col("source_mdate").alias("changed_at"), trim_ws("raw_value").alias("value"))
+    # Dealt once, by subject and event: versions and their order need no further shuffle.
+    versions = rows.repartition("subject_id", "event_name").groupBy(*key, "changed_at").agg(F.max("value").alias("new_value"))
     before = F.lag("new_value").over(Window.partitionBy(*key).orderBy("changed_at"))
     return versions.withColumn("old_value", before).where("old_value <> new_value").select(*key, "changed_at", "old_value", "new_value")
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from formweave.operators import audit, identity
 from formweave.plans import study
 from formweave.plans.imports import import_outcomes
+from formweave.plans.stages import stage
 from formweave.plans.stored import store
 from formweave.sources import tables
 
 
 def export_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Every answer of the form system that changed between two exports."""
-    return audit.change_log(study.form_exports(spark, root))
+    return stage(spark, root, "change_log", lambda: audit.change_log(study.form_exports(spark, root)))
 
 
 def quarantined_cells(spark: SparkSession, root: str) -> DataFrame:

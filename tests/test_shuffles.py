@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from formweave.operators.audit import change_log
 from formweave.operators.cells import current_cells
 from formweave.operators.exports import form_answers, wide_visit_table
 from formweave.operators.forms import csv_answers, harmonize_rpms
@@ -72,6 +73,16 @@ def test_consent_dates_read_only_their_own_answers(spark, tmp_path):
     assert set(stages._BUILT) == built
 
 
+def test_exports_are_dealt_once_for_the_change_log(spark):
+    exports = spark.createDataFrame(
+        [("AA1", "baseline_arm_1", "x", v, dt.datetime(2024, m, 1)) for m, v in ((1, "1"), (2, " 2 "), (3, "2"))],
+        "subject_id string, redcap_event_name string, variable string, raw_value string, source_mdate timestamp_ntz")
+    changes = change_log(exports)
+    assert [(r.changed_at.month, r.old_value, r.new_value) for r in changes.collect()] == [(2, "1", "2")]
+    above, *below = plan(changes).split("Exchange ")
+    assert len(below) == 1 and "Aggregate" not in below[0]
+
+
 def test_answers_are_dealt_once_for_a_wide_table(spark):
     cells = spark.createDataFrame([("AA1", "baseline_arm_1", "a", "1"), ("AA1", "baseline_arm_1", "b", "2"), ("AA2", "baseline_arm_1", "b", "3")],
                                   "subject_id string, event_name string, variable string, value string")
