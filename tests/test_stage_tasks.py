@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from formweave.plans import stages
+import pytest
+
+from formweave.plans import medication, stages
 
 SETTINGS = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
             "spark.sql.files.maxPartitionBytes"]
@@ -21,3 +23,24 @@ def test_a_stage_gets_more_tasks_as_the_answers_grow(spark, sf_small, monkeypatc
     stages.stage(spark, sf_small, "many_tasks", build)
     assert seen[0] == int(before[0]) and seen[1] > 2 * seen[0]
     assert [spark.conf.get(s) for s in SETTINGS] == before
+
+
+@pytest.mark.parametrize("where, step, job", [
+    (medication.med_ops, "cumulative_exposure", medication.cumulative_exposure),
+], ids=["exposure"])
+def test_large_steps_get_tasks_by_the_size_of_the_answers(spark, sf_small, tmp_path, monkeypatch, where, step, job):
+    class Reached(Exception):
+        pass
+
+    def reached(*_, **__):
+        raise Reached(int(spark.conf.get(SETTINGS[0])))
+
+    root = tmp_path / "tables"
+    root.symlink_to(sf_small)
+    before = [spark.conf.get(s) for s in SETTINGS]
+    monkeypatch.setattr(stages, "_stored_bytes", lambda *_: 9 * stages.TASK_STORED_BYTES)
+    monkeypatch.setattr(medication, "_inputs", lambda *_: (None, None))
+    monkeypatch.setattr(where, step, reached)
+    with pytest.raises(Reached, match="^9$"):
+        job(spark, str(root))
+    assert [spark.conf.get(s) for s in SETTINGS] == before
