@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from formweave.plans import medication, stages, study
+from formweave.plans import cognition, medication, stages, study
 
 SETTINGS = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
             "spark.sql.files.maxPartitionBytes"]
@@ -28,7 +28,8 @@ def test_a_stage_gets_more_tasks_as_the_answers_grow(spark, sf_small, monkeypatc
 @pytest.mark.parametrize("where, step, job", [
     (medication.med_ops, "cumulative_exposure", medication.cumulative_exposure),
     (study, "consent_dates", study.medication_by_visit),
-], ids=["exposure", "classes"])
+    (cognition, "cognitive_summary", cognition.cognitive_availability),
+], ids=["exposure", "classes", "cognition"])
 def test_large_steps_get_tasks_by_the_size_of_the_answers(spark, sf_small, tmp_path, monkeypatch, where, step, job):
     class Reached(Exception):
         pass
