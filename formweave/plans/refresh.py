@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from formweave import sinks
 from formweave.operators import forms as form_ops
 from formweave.plans.imports import forms_from_raw
+from formweave.plans.stages import tasks_by_size
 from formweave.sources import tables
 from formweave.subject_table import SubjectTable
 
@@ -35,7 +36,8 @@ def refresh_changed_subjects(spark: SparkSession, root: str, table: SubjectTable
     stored = table.read("subject_id string, source_mdate timestamp_ntz")
     status = sinks.changed_subjects(form_ops.subject_mdates(raw), stored, force)
     changed = status.where(F.col("reloaded")).select("subject_id")
-    rebuilt = forms_from_raw(raw.join(changed, "subject_id", "left_semi"),
-                             tables.dictionary(spark, root), with_payload)
-    table.replace(rebuilt, changed)
+    with tasks_by_size(spark, root):
+        rebuilt = forms_from_raw(raw.join(changed, "subject_id", "left_semi"),
+                                 tables.dictionary(spark, root), with_payload)
+        table.replace(rebuilt, changed)
     return status

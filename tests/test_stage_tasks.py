@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from formweave.plans import cognition, medication, stages, study
+from formweave.plans import cognition, medication, refresh, stages, study
+from formweave.subject_table import SubjectTable
 
 SETTINGS = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
             "spark.sql.files.maxPartitionBytes"]
@@ -29,7 +30,8 @@ def test_a_stage_gets_more_tasks_as_the_answers_grow(spark, sf_small, monkeypatc
     (medication.med_ops, "cumulative_exposure", medication.cumulative_exposure),
     (study, "consent_dates", study.medication_by_visit),
     (cognition, "cognitive_summary", cognition.cognitive_availability),
-], ids=["exposure", "classes", "cognition"])
+    (SubjectTable, "replace", lambda spark, root: refresh.refresh_changed_subjects(spark, root, SubjectTable(spark, f"{root}-forms"))),
+], ids=["exposure", "classes", "cognition", "refresh"])
 def test_large_steps_get_tasks_by_the_size_of_the_answers(spark, sf_small, tmp_path, monkeypatch, where, step, job):
     class Reached(Exception):
         pass
