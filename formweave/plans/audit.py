@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formweave.operators import audit, identity
 from formweave.plans import study
 from formweave.plans.imports import import_outcomes
-from formweave.plans.stages import stage
+from formweave.plans.stages import stage, tasks_by_size
 from formweave.plans.stored import store
 from formweave.sources import tables
 
@@ -34,7 +35,8 @@ def outcome_change(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_participants(spark: SparkSession, root: str) -> DataFrame:
     """People registered more than once, at one site or several."""
-    known = study.study_cells(spark, root).join(study.roster(spark, root), "subject_id", "left_semi")
     keep = lambda df: store(spark, df, "identifiers")
-    pairs = keep(identity.identifiers(known))
+    with tasks_by_size(spark, root):
+        answers = study.study_answers(spark, root, lambda name: F.col(name).isin(*identity.IDENTIFIER_VARIABLES))
+        pairs = keep(identity.identifiers(answers.join(study.roster(spark, root), "subject_id", "left_semi")))
     return identity.duplicate_participants(pairs, identity.linked_groups(pairs, keep))

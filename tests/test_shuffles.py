@@ -10,7 +10,7 @@ from formweave.operators.audit import change_log
 from formweave.operators.cells import current_cells
 from formweave.operators.exports import form_answers, wide_visit_table
 from formweave.operators.forms import csv_answers, harmonize_rpms
-from formweave.plans import stages, status
+from formweave.plans import audit, stages, status
 
 
 @pytest.fixture(autouse=True)
@@ -89,3 +89,20 @@ def test_answers_are_dealt_once_for_a_wide_table(spark):
     wide = wide_visit_table(cells, ["a", "b"])
     assert sorted(map(tuple, wide.collect()), key=str) == [("AA1", "1", "2"), ("AA2", None, "3")]
     assert plan(wide).count("Exchange ") == 1
+
+
+@pytest.fixture
+def copy_of_small_tables(sf_small, tmp_path):
+    """A folder that no stage has been built for yet."""
+    root = tmp_path / "tables"
+    root.symlink_to(sf_small)
+    return str(root)
+
+
+def built_for(root: str) -> set[str]:
+    return {name for _, tables, name in stages._BUILT if tables.startswith(f"{root}@")}
+
+
+def test_duplicates_read_only_the_identifiers(spark, copy_of_small_tables):
+    audit.duplicate_participants(spark, copy_of_small_tables).collect()
+    assert built_for(copy_of_small_tables) == {"roster"}
