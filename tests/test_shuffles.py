@@ -10,7 +10,7 @@ from formweave.operators.audit import change_log
 from formweave.operators.cells import current_cells
 from formweave.operators.exports import form_answers, wide_visit_table
 from formweave.operators.forms import csv_answers, harmonize_rpms
-from formweave.plans import audit, stages, status
+from formweave.plans import audit, stages, status, study
 
 
 @pytest.fixture(autouse=True)
@@ -106,3 +106,9 @@ def built_for(root: str) -> set[str]:
 def test_duplicates_read_only_the_identifiers(spark, copy_of_small_tables):
     audit.duplicate_participants(spark, copy_of_small_tables).collect()
     assert built_for(copy_of_small_tables) == {"roster"}
+
+
+@pytest.mark.parametrize("job", [study.overdue_visits, study.conversion_predictors, study.medication_by_visit])
+def test_study_jobs_leave_other_answers_where_they_are(spark, copy_of_small_tables, job):
+    job(spark, copy_of_small_tables)
+    assert "study_cells" not in built_for(copy_of_small_tables)
