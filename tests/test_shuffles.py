@@ -10,7 +10,7 @@ from formweave.operators.audit import change_log
 from formweave.operators.cells import current_cells
 from formweave.operators.exports import form_answers, wide_visit_table
 from formweave.operators.forms import csv_answers, harmonize_rpms
-from formweave.plans import audit, stages, status, study
+from formweave.plans import audit, exports, stages, status, study
 
 
 @pytest.fixture(autouse=True)
@@ -99,6 +99,13 @@ def copy_of_small_tables(sf_small, tmp_path):
     return str(root)
 
 
+@pytest.fixture(scope="module")
+def shared_copy_of_small_tables(data_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("shared") / "tables"
+    root.symlink_to(f"{data_dir}/sf0.001")
+    return str(root)
+
+
 def built_for(root: str) -> set[str]:
     return {name for _, tables, name in stages._BUILT if tables.startswith(f"{root}@")}
 
@@ -109,6 +116,12 @@ def test_duplicates_read_only_the_identifiers(spark, copy_of_small_tables):
 
 
 @pytest.mark.parametrize("job", [study.overdue_visits, study.conversion_predictors, study.medication_by_visit])
-def test_study_jobs_leave_other_answers_where_they_are(spark, copy_of_small_tables, job):
-    job(spark, copy_of_small_tables)
-    assert "study_cells" not in built_for(copy_of_small_tables)
+def test_study_jobs_leave_other_answers_where_they_are(spark, shared_copy_of_small_tables, job):
+    job(spark, shared_copy_of_small_tables)
+    assert "study_cells" not in built_for(shared_copy_of_small_tables)
+
+
+@pytest.mark.parametrize("job", [exports.attach_status])
+def test_form_system_jobs_leave_other_answers_where_they_are(spark, shared_copy_of_small_tables, job):
+    job(spark, shared_copy_of_small_tables)
+    assert not {"routed_cells", "export_cells"} & built_for(shared_copy_of_small_tables)
