@@ -121,7 +121,7 @@ def test_study_jobs_leave_other_answers_where_they_are(spark, shared_copy_of_sma
     assert "study_cells" not in built_for(shared_copy_of_small_tables)
 
 
-@pytest.mark.parametrize("job", [exports.attach_status, exports.visit_status_report, status.recruitment_status_v2, exports.filter_report, medication.mask_missing_codes, exports.form_timelines])
+@pytest.mark.parametrize("job", [exports.attach_status, exports.visit_status_report, status.recruitment_status_v2, exports.filter_report, medication.mask_missing_codes, medication.cumulative_exposure, exports.form_timelines])
 def test_form_system_jobs_leave_other_answers_where_they_are(spark, shared_copy_of_small_tables, job):
     job(spark, shared_copy_of_small_tables)
     assert not {"routed_cells", "export_cells"} & built_for(shared_copy_of_small_tables)
