@@ -9,7 +9,7 @@ import pytest
 from formweave.operators.audit import change_log
 from formweave.operators.cells import current_cells
 from formweave.operators.exports import form_answers, wide_visit_table
-from formweave.operators.forms import csv_answers, harmonize_rpms
+from formweave.operators.forms import csv_answers, entry_status_forms, harmonize_rpms
 from formweave.plans import audit, exports, medication, stages, status, study
 
 
@@ -125,3 +125,12 @@ def test_study_jobs_leave_other_answers_where_they_are(spark, shared_copy_of_sma
 def test_form_system_jobs_leave_other_answers_where_they_are(spark, shared_copy_of_small_tables, job):
     job(spark, shared_copy_of_small_tables)
     assert not {"routed_cells", "export_cells"} & built_for(shared_copy_of_small_tables)
+
+
+def test_form_names_of_entries_are_worked_out_few_times(spark):
+    entries = spark.createDataFrame([("AA1", " Sofas  Followup", 1, 2), ("AA1", "Sofas Followup", 2, 3), ("AA1", "Other", 1, 2)],
+                                    "subjectkey string, instrument_name string, visit int, completion_status int")
+    known = spark.createDataFrame([("sofas_screening",), ("sofas_followup",)], "form_name string")
+    mapped = entry_status_forms(entries, known)
+    assert sorted((r.visit, r.form_name) for r in mapped.collect()) == [("baseline", "sofas_followup"), ("screening", "sofas_screening")]
+    assert plan(mapped).count("regexp_replace") <= 6
