@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -10,6 +11,8 @@ from formweave.operators.audit import change_log
 from formweave.operators.cells import current_cells
 from formweave.operators.exports import form_answers, wide_visit_table
 from formweave.operators.forms import csv_answers, entry_status_forms, harmonize_rpms
+from formweave.operators.subjects import expected_forms
+from formweave.operators.visits import form_completion, form_missingness, form_status
 from formweave.plans import audit, exports, medication, stages, status, study
 
 
@@ -134,3 +137,20 @@ def test_form_names_of_entries_are_worked_out_few_times(spark):
     mapped = entry_status_forms(entries, known)
     assert sorted((r.visit, r.form_name) for r in mapped.collect()) == [("baseline", "sofas_followup"), ("screening", "sofas_screening")]
     assert plan(mapped).count("regexp_replace") <= 6
+
+
+def test_due_forms_stay_where_their_subject_is(spark, sf_small):
+    cohorts = spark.createDataFrame([("AA1", "chr")], "subject_id string, cohort string")
+    schedule = spark.createDataFrame([("CHR", "baseline", ["f", "g"])], "cohort string, visit string, forms array<string>")
+    dictionary = spark.createDataFrame([("f", "fx_1", 1), ("g", "gx_1", 2)], "form_name string, field_name string, field_order int")
+    cells = spark.createDataFrame(
+        [("AA1", "baseline_arm_1", "fx_complete", "2", "f"), ("AA1", "baseline_arm_1", "gx_missing", "1", "g")],
+        "subject_id string, event_name string, variable string, value string, form_name string")
+    entered = spark.createDataFrame([], "subject_id string, visit string, form_name string, completion_status int")
+    with stages.tasks_by_size(spark, sf_small):
+        due = expected_forms(cohorts, schedule)
+        status_ = form_status(form_completion(due, cells, dictionary),
+                              form_missingness(due, cells, dictionary, entered, entered.select("subject_id")))
+        assert sorted((r.form_name, r.complete, r.missing) for r in status_.collect()) == [("f", True, False), ("g", None, True)]
+        dealt = re.findall(r"Exchange hashpartitioning\((subject_id#[^)]*)\)", plan(status_))
+    assert sum("visit#" in keys for keys in dealt) == 1  # the forms that were answered; due forms aren't dealt again
