@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from formweave.plans import cognition, medication, refresh, stages, study
+from formweave.plans import cognition, medication, refresh, stages, status, study
 from formweave.subject_table import SubjectTable
 
 SETTINGS = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
@@ -30,8 +30,9 @@ def test_a_stage_gets_more_tasks_as_the_answers_grow(spark, sf_small, monkeypatc
     (medication.med_ops, "cumulative_exposure", medication.cumulative_exposure),
     (study, "consent_dates", study.medication_by_visit),
     (cognition, "cognitive_summary", cognition.cognitive_availability),
+    (status, "furthest_completed_visit", status.all_visits_completed),
     (SubjectTable, "replace", lambda spark, root: refresh.refresh_changed_subjects(spark, root, SubjectTable(spark, f"{root}-forms"))),
-], ids=["exposure", "classes", "cognition", "refresh"])
+], ids=["exposure", "classes", "cognition", "visits", "refresh"])
 def test_large_steps_get_tasks_by_the_size_of_the_answers(spark, sf_small, tmp_path, monkeypatch, where, step, job):
     class Reached(Exception):
         pass
