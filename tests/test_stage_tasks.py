@@ -49,3 +49,8 @@ def test_large_steps_get_tasks_by_the_size_of_the_answers(spark, sf_small, tmp_p
     with pytest.raises(Reached, match="^9$"):
         job(spark, str(root))
     assert [spark.conf.get(s) for s in SETTINGS] == before
+
+
+def test_a_task_of_a_stage_reads_little_at_once(spark, sf_small):
+    with stages.tasks_by_size(spark, sf_small):
+        assert all(int(spark.conf.get(s)) <= stages.TASK_STORED_BYTES for s in SETTINGS[1:])
